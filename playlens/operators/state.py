@@ -1,0 +1,72 @@
+"""A current-state table kept as immutable versions on shared storage.
+
+Each merge reads the newest committed version, combines it with new reports
+through `latest_counts` (an associative, idempotent maximum), and writes the
+result as the next version folder.  A version counts only once Spark has
+committed it (its _SUCCESS marker exists), so a job that dies mid-write
+leaves the previous version in place and simply runs again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from playlens.operators.cleaning import TRIPLET_COLUMNS, latest_counts, merge_latest
+
+STATE_SCHEMA = StructType.fromDDL(
+    "user_id string, song_id string, play_count bigint, logged_at timestamp"
+)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under `root` whose write has been committed."""
+    fs, hroot = _hadoop_fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    versions = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(name.split("=", 1)[1]))
+    return sorted(versions)
+
+
+class KeyedStateTable:
+    """Each (user_id, song_id)'s latest report, merged batch by batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/version={version:08d}"
+
+    def latest_version(self) -> int | None:
+        versions = committed_versions(self.spark, self.root)
+        return versions[-1] if versions else None
+
+    def read(self) -> DataFrame:
+        version = self.latest_version()
+        if version is None:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self._version_path(version))
+
+    def merge(self, reports: DataFrame) -> int:
+        """Merge reports (valid count, non-null song) and commit a new version."""
+        version = self.latest_version()
+        if version is None:
+            merged = latest_counts(reports.select(*TRIPLET_COLUMNS))
+            target = 1
+        else:
+            merged = merge_latest(self.read(), reports)
+            target = version + 1
+        merged.write.mode("errorifexists").parquet(self._version_path(target))
+        return target
