@@ -1,0 +1,64 @@
+"""An append-only log of micro-batch outputs on shared storage.
+
+foreachBatch may run a micro-batch again after a failure.  Each batch is
+written to its own attempt folder and counts only once committed (its
+_SUCCESS marker exists); a batch already committed is skipped, and readers
+take exactly one committed attempt per batch.  Nothing is ever deleted, so a
+restart from the checkpoint neither loses nor doubles a batch.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+class BatchLog:
+    """Micro-batch outputs under `root/batch=<id>/attempt=<uuid>`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _batch_dir(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id:012d}"
+
+    def _committed_attempt(self, batch_dir) -> str | None:
+        fs, hdir = _fs(self.spark, batch_dir)
+        if not fs.exists(hdir):
+            return None
+        attempts = sorted(s.getPath().toString() for s in fs.listStatus(hdir) if s.isDirectory())
+        Path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for attempt in attempts:
+            if fs.exists(Path(attempt + "/_SUCCESS")):
+                return attempt
+        return None
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write one batch unless an earlier attempt already committed it."""
+        batch_dir = self._batch_dir(batch_id)
+        if self._committed_attempt(batch_dir) is not None:
+            return
+        df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
+
+    def committed(self) -> list[str]:
+        fs, hroot = _fs(self.spark, self.root)
+        if not fs.exists(hroot):
+            return []
+        batches = sorted(s.getPath().toString() for s in fs.listStatus(hroot) if s.isDirectory())
+        paths = [self._committed_attempt(b) for b in batches]
+        return [p for p in paths if p is not None]
+
+    def read(self, schema: StructType) -> DataFrame:
+        paths = self.committed()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
