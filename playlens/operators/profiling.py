@@ -20,32 +20,41 @@ from playlens.operators.ordering import preceding_sums
 STAT_COLUMNS = ("n", "mean", "stddev", "min_value", "max_value")
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def describe_columns(df: DataFrame, cols: Sequence[str], positions: Sequence[int] | None = None) -> DataFrame:
     """Per column: n (non-null), mean, sample stddev, min and max as doubles.
 
-    Columns: feature, position, n, mean, stddev, min_value, max_value.
+    Columns: feature, position, n, mean, stddev, min_value, max_value.  All
+    statistics come from one aggregation; its single row is unpivoted with
+    stack().  The expressions are written as SQL text so a wide table costs
+    one parse, not thousands of calls into the JVM.
     """
     positions = list(positions) if positions is not None else list(range(1, len(cols) + 1))
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = f"CAST({_quote(c)} AS DOUBLE)"
         aggs += [
-            F.count(x).alias(f"_{i}_n"),
-            F.avg(x).alias(f"_{i}_mean"),
-            F.stddev_samp(x).alias(f"_{i}_stddev"),
-            F.min(x).alias(f"_{i}_min_value"),
-            F.max(x).alias(f"_{i}_max_value"),
+            f"count({x}) AS _{i}_n",
+            f"avg({x}) AS _{i}_mean",
+            f"stddev_samp({x}) AS _{i}_stddev",
+            f"min({x}) AS _{i}_min_value",
+            f"max({x}) AS _{i}_max_value",
         ]
-    stats = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.lit(p).cast("int").alias("position"),
-            *[F.col(f"_{i}_{s}").alias(s) for s in STAT_COLUMNS],
-        )
+    stats = df.agg(*[F.expr(a) for a in aggs])
+    rows = ", ".join(
+        f"{_literal(c)}, CAST({p} AS INT), " + ", ".join(f"_{i}_{st}" for st in STAT_COLUMNS)
         for i, (c, p) in enumerate(zip(cols, positions))
-    ])
-    return stats.select(F.explode(rows).alias("_r")).select("_r.*")
+    )
+    return stats.selectExpr(
+        f"stack({len(cols)}, {rows}) AS (feature, position, {', '.join(STAT_COLUMNS)})"
+    )
 
 
 def finite_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -62,28 +71,31 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Columns: col_a, col_b, corr.  corr is 1 on the diagonal, symmetric, and
     null when either column is constant or there are fewer than two rows.
+    One aggregation computes the sample standard deviations and covariances
+    (numerically stable, merged across tasks); the result row is unpivoted.
     """
     cols = list(cols)
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"_sd_{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_samp(F.col(a).cast("double"), F.col(cols[j]).cast("double")).alias(f"_cov_{i}_{j}"))
-    stats = df.agg(*aggs)
-
-    def corr(i: int, j: int):
-        sd_i, sd_j = F.col(f"_sd_{i}"), F.col(f"_sd_{j}")
-        usable = sd_i.isNotNull() & sd_j.isNotNull() & (sd_i > 0) & (sd_j > 0)
+    x = [f"CAST({_quote(c)} AS DOUBLE)" for c in cols]
+    aggs = [f"stddev_samp({x[i]}) AS _sd_{i}" for i in range(len(cols))]
+    aggs += [
+        f"covar_samp({x[i]}, {x[j]}) AS _cov_{i}_{j}"
+        for i in range(len(cols))
+        for j in range(i + 1, len(cols))
+    ]
+    stats = df.agg(*[F.expr(a) for a in aggs])
+
+    def corr(i: int, j: int) -> str:
+        usable = f"(_sd_{i} > 0 AND _sd_{j} > 0)"
         if i == j:
-            return F.when(usable, F.lit(1.0))
-        cov = F.col(f"_cov_{min(i, j)}_{max(i, j)}")
-        return F.when(usable, cov / (sd_i * sd_j))
+            return f"CASE WHEN {usable} THEN CAST(1.0 AS DOUBLE) END"
+        return f"CASE WHEN {usable} THEN _cov_{min(i, j)}_{max(i, j)} / (_sd_{i} * _sd_{j}) END"
 
-    pairs = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr(i, j).cast("double").alias("corr"))
+    rows = ", ".join(
+        f"{_literal(a)}, {_literal(b)}, CAST({corr(i, j)} AS DOUBLE)"
         for i, a in enumerate(cols)
         for j, b in enumerate(cols)
-    ])
-    return stats.select(F.explode(pairs).alias("_p")).select("_p.*")
+    )
+    return stats.selectExpr(f"stack({len(cols) ** 2}, {rows}) AS (col_a, col_b, corr)")
 
 
 def average_ranks(df: DataFrame, cols: Sequence[str], id_col: str = "_row") -> DataFrame:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playlens.schemas import schema
+
 from playlens.operators.cleaning import TRIPLET_COLUMNS, latest_counts, merge_latest
 
-STATE_SCHEMA = StructType.fromDDL(
-    "user_id string, song_id string, play_count bigint, logged_at timestamp"
-)
+STATE_SCHEMA = schema("user_id string, song_id string, play_count bigint, logged_at timestamp")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -19,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from playlens.schemas import schema
 
 from playlens.operators import cleaning
 from playlens.streaming.batchlog import BatchLog
@@ -102,7 +104,7 @@ def start_totals_stream(
 
 def current_rows(log: BatchLog, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """Per key, the values logged by the latest batch."""
-    logged = log.read(StructType([*schema.fields, *StructType.fromDDL("_batch bigint").fields]))
+    logged = log.read(StructType([*schema.fields, StructField("_batch", LongType(), True)]))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_latest")
     return logged.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
@@ -113,9 +115,9 @@ def valid_reports(reports: DataFrame) -> DataFrame:
     return cleaning.valid_plays(reports)
 
 
-SONG_TOTALS_SCHEMA = StructType.fromDDL("song_id string, plays bigint, rows bigint")
-PAIR_TOTALS_SCHEMA = StructType.fromDDL("user_id string, song_id string, plays bigint, rows bigint")
-LATEST_SCHEMA = StructType.fromDDL("user_id string, song_id string, play_count bigint, logged_at timestamp")
+SONG_TOTALS_SCHEMA = schema("song_id string, plays bigint, rows bigint")
+PAIR_TOTALS_SCHEMA = schema("user_id string, song_id string, plays bigint, rows bigint")
+LATEST_SCHEMA = schema("user_id string, song_id string, play_count bigint, logged_at timestamp")
 
 
 def song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
