@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 # Delimited text is written and read without trimming, so values with
 # surrounding spaces survive a round trip unchanged.
 _VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Writers put a null as an empty unquoted field and an empty string as "".
+# Readers get the null back from the unquoted field; naming a null marker that
+# never occurs (NUL) keeps "" from being read as null too.
+_READ = {**_VERBATIM, "nullValue": "\u0000"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -17,12 +21,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
     """Headerless CSV or TSV under a declared schema (no inference scan)."""
-    return spark.read.options(**_VERBATIM).schema(schema).csv(path, sep=sep, header=False)
+    return spark.read.options(**_READ).schema(schema).csv(path, sep=sep, header=False)
 
 
 def read_untyped(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """All fields as strings named _c0, _c1, ..."""
-    return spark.read.options(**_VERBATIM).csv(path, sep=sep, header=False)
+    return spark.read.options(**_READ).csv(path, sep=sep, header=False)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
