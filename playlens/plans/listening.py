@@ -11,6 +11,7 @@ from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL
 from playlens.session import new_scratch_dir
 from playlens.sources.tables import Tables
 from playlens.sources.text import write_delimited
+from playlens.streaming.triplets import utc_day
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,11 +265,6 @@ ORDER BY user_id NULLS FIRST, song_id NULLS FIRST, play_count NULLS FIRST, logge
 """
 
 
-def utc_day(c: str = "logged_at") -> F.Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid plays and rows per song and UTC day of report."""
     plays = cleaning.valid_plays(Tables(spark, data_dir).triplets).where(F.col("song_id").isNotNull())

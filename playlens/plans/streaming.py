@@ -49,6 +49,15 @@ def stream_user_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return triplets.user_totals_from_pairs(pairs)
 
 
+def stream_daily_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running plays and rows per song and UTC day from the report stream."""
+    base = new_scratch_dir(spark, "stream_daily_song_plays")
+    log = BatchLog(spark, f"{base}/updates")
+    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"))
+    triplets.daily_song_totals_stream(reports, log, f"{base}/checkpoint").awaitTermination()
+    return triplets.current_rows(log, triplets.DAILY_TOTALS_SCHEMA, ["song_id", "day"])
+
+
 def stream_upsert_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the report stream to the current-state table of latest counts."""
     base = new_scratch_dir(spark, "stream_upsert_play_counts")

@@ -129,6 +129,24 @@ def song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, *
     )
 
 
+DAILY_TOTALS_SCHEMA = schema("song_id string, day date, plays bigint, rows bigint")
+
+
+def utc_day(c: str = "logged_at") -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def daily_song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Running plays and rows per song and UTC day; a late report adds to its own day."""
+    plays = valid_reports(reports).where(F.col("song_id").isNotNull())
+    return start_totals_stream(
+        plays, ["song_id", utc_day().alias("day")],
+        [F.sum("play_count").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("rows")],
+        log, checkpoint_dir, **trigger,
+    )
+
+
 def pair_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Running plays and rows per (user, song); distinct songs per user follow
     from the pair table, since streaming aggregation has no distinct count."""

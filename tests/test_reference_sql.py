@@ -75,6 +75,7 @@ CASES = [
     (streaming.stream_song_play_totals, streaming.STREAM_SONG_PLAY_TOTALS_SQL),
     (streaming.stream_user_play_totals, streaming.STREAM_USER_PLAY_TOTALS_SQL),
     (streaming.stream_upsert_play_counts, cleaning.UPSERT_PLAY_COUNTS_SQL),
+    (streaming.stream_daily_song_plays, listening.DAILY_SONG_PLAYS_SQL),
 ]
 
 
