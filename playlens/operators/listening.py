@@ -99,23 +99,21 @@ def approx_quantiles(totals: DataFrame, value: str, qs: list[float], accuracy: i
     )
 
 
-def one_row(parts: dict[str, DataFrame]) -> DataFrame:
-    """Combine single-value DataFrames into one row, one column per name.
+def combine_rows(frames: list[DataFrame]) -> DataFrame:
+    """Combine single-row DataFrames of bigint-compatible columns into one row.
 
-    Each part has exactly one row and one column.  The parts are stacked as
-    (name, value) rows and folded by one small aggregation, which avoids
-    joining single-row tables together.
+    Each frame's row is unpivoted to (name, value) pairs, the pairs are
+    stacked, and one small aggregation folds them back into columns; no
+    single-row tables are joined together.
     """
-    stacked = reduce(
-        DataFrame.unionByName,
-        [p.select(F.lit(name).alias("_name"), F.col(p.columns[0]).cast("bigint").alias("_value")) for name, p in parts.items()],
-    )
-    return stacked.agg(*[F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in parts])
-
-
-def min_of(df: DataFrame, col: str | Column) -> DataFrame:
-    return df.agg(F.min(col))
-
-
-def max_of(df: DataFrame, col: str | Column) -> DataFrame:
-    return df.agg(F.max(col))
+    names = [c for f in frames for c in f.columns]
+    pairs = [
+        f.selectExpr(
+            f"stack({len(f.columns)}, "
+            + ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in f.columns)
+            + ") AS (_name, _value)"
+        )
+        for f in frames
+    ]
+    stacked = reduce(DataFrame.unionByName, pairs)
+    return stacked.agg(*[F.max(F.when(F.col("_name") == n, F.col("_value"))).alias(n) for n in names])

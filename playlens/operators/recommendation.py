@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from playlens.functions.hashing import unit_hash
 from playlens.operators.cleaning import plays_above, remove_mismatches
 from playlens.operators.ordering import dense_index
+from playlens.session import scratch_root
 
 
 def frequent_ratings(triplets: DataFrame, mismatch_lines: DataFrame, threshold: int = 8) -> DataFrame:
@@ -98,8 +99,12 @@ def fit_recommender(
     seed: int = 12345,
 ) -> Recommender:
     """Fit explicit-feedback ALS (or implicit) on user_id, song_id, play_count."""
-    users = dense_index(train, "user_id", "user_index").withColumn("user_index", F.col("user_index").cast("int"))
-    songs = dense_index(train, "song_id", "song_index").withColumn("song_index", F.col("song_index").cast("int"))
+    # The ID maps are used by the fit, recommendations, factors and scoring;
+    # checkpointing them (to spark.checkpoint.dir) computes each map once and
+    # keeps its lineage short.
+    scratch_root(train.sparkSession)
+    users = dense_index(train, "user_id", "user_index").withColumn("user_index", F.col("user_index").cast("int")).checkpoint()
+    songs = dense_index(train, "song_id", "song_index").withColumn("song_index", F.col("song_index").cast("int")).checkpoint()
     encoded = train.join(users, "user_id").join(songs, "song_id").select(
         "user_index", "song_index", F.col("play_count").cast("float").alias("rating")
     )

@@ -281,16 +281,31 @@ FROM v WHERE n >= 1 AND song_id IS NOT NULL GROUP BY 1, 2
 
 
 def listening_profile_frame(triplets: DataFrame) -> DataFrame:
-    """One row: rows, users, songs, min_user_plays, min_song_plays, max_user_songs."""
+    """One row: rows, users, songs, min_user_plays, min_song_plays, max_user_songs.
+
+    Two aggregations cover all six figures: one per user (rows, plays,
+    distinct songs) and one per song (plays).  A null key forms its own group,
+    so counting groups counts null as one value.
+    """
     typed = cleaning.typed_triplets(triplets)
-    return listening.one_row({
-        "rows": triplets.agg(F.count(F.lit(1))),
-        "users": listening.distinct_counts(triplets, {"users": "user_id"}),
-        "songs": listening.distinct_counts(triplets, {"songs": "song_id"}),
-        "min_user_plays": listening.min_of(listening.user_totals(typed), "plays"),
-        "min_song_plays": listening.min_of(listening.song_totals(typed), "plays"),
-        "max_user_songs": listening.max_of(listening.songs_per_user(triplets), "songs"),
-    })
+    per_user = typed.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("play_count"), F.lit(0)).alias("plays"),
+        F.count_distinct("song_id").alias("songs"),
+    )
+    user_stats = per_user.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.count(F.lit(1)).alias("users"),
+        F.min("plays").alias("min_user_plays"),
+        F.max("songs").alias("max_user_songs"),
+    )
+    per_song = typed.groupBy("song_id").agg(F.coalesce(F.sum("play_count"), F.lit(0)).alias("plays"))
+    song_stats = per_song.agg(
+        F.count(F.lit(1)).alias("songs"),
+        F.min(F.when(F.col("song_id").isNotNull(), F.col("plays"))).alias("min_song_plays"),
+    )
+    combined = listening.combine_rows([user_stats, song_stats])
+    return combined.select("rows", "users", "songs", "min_user_plays", "min_song_plays", "max_user_songs")
 
 
 def listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:

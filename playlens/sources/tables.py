@@ -10,6 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+
+from playlens.schemas import schema
 
 # The inputs of the listening and audio-feature jobs, in inventory order.
 INPUT_TABLES = (
@@ -24,12 +27,35 @@ INPUT_TABLES = (
 )
 
 
+# Declared column types of the input tables.  Reading under a declared schema
+# skips schema inference from file footers and fails loudly on a wrong type.
+INPUT_SCHEMAS = {
+    "listen_triplets": schema("user_id string, song_id string, play_count string, logged_at timestamp"),
+    "sid_mismatches": schema("value string"),
+    "sid_accepted": schema("value string"),
+    "audio_attributes": schema("feature_set string, line_no int, name string, type string"),
+    "moments_features": schema(
+        "sd1 double, sd2 double, sd3 double, sd4 double, sd5 double, "
+        "a1 double, a2 double, a3 double, a4 double, a5 double, raw_track_id string"
+    ),
+    "feature_vectors": StructType([
+        *schema("feature_set string, raw_track_id string").fields,
+        StructField("feature_values", ArrayType(FloatType(), True), True),
+    ]),
+    "genre_labels": schema("track_id string, genre string"),
+    "style_labels": schema("track_id string, style string"),
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """One input table; known tables are read under their declared schema."""
+    declared = INPUT_SCHEMAS.get(name)
+    reader = spark.read.schema(declared) if declared is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from playlens.schemas import schema
 
 from playlens.operators import cleaning
+from playlens.sources.tables import INPUT_SCHEMAS
 from playlens.streaming.batchlog import BatchLog
 
 
@@ -33,8 +34,7 @@ def report_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     `path` is a folder of Parquet files or a single Parquet file; a single
     file is streamed from its folder with a file-name filter.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(INPUT_SCHEMAS["listen_triplets"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = path[len("file:"):] if path.startswith("file:") else path
