@@ -42,13 +42,16 @@ def stratified_sample(df: DataFrame, label: str, fractions: dict, key: Column, s
     return df.where(keep)
 
 
-def bootstrap_sample(df: DataFrame, n: int, seed: int = 123, draw_col: str = "draw") -> DataFrame:
+def bootstrap_sample(df: DataFrame, n: int, seed: int = 123, draw_col: str = "draw", chunk_rows: int = 100_000) -> DataFrame:
     """Exactly n rows drawn uniformly with replacement; column `draw` = 0..n-1.
 
     Identical rows are grouped and the groups numbered in a fixed order, so
-    every input row owns one integer in [0, m).  Draw d picks the row that
-    owns hash(seed, d) mod m; the join of draws to owners is an equi-join on
-    that integer, spread evenly over tasks.
+    every input row owns one integer ("slot") in [0, m).  Draw d picks the
+    row owning hash(seed, d) mod m; the join of draws to owners is an
+    equi-join on the slot, spread evenly over tasks.  A group with many
+    copies is cut into chunks of at most `chunk_rows` slots, and the chunks
+    are spread over tasks before their slots are listed, so no task lists
+    more than its share even when one row repeats a third of the table.
     """
     cols = df.columns
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
@@ -57,9 +60,17 @@ def bootstrap_sample(df: DataFrame, n: int, seed: int = 123, draw_col: str = "dr
     total = numbered.agg(F.sum("_copies")).first()[0] or 0
     if total == 0 or n <= 0:
         return df.sparkSession.createDataFrame([], df.select(F.lit(0).cast("bigint").alias(draw_col), *cols).schema)
-    owners = numbered.select(
-        *cols,
-        F.explode(F.sequence(F.col("before__copies"), F.col("before__copies") + F.col("_copies") - 1)).alias("_slot"),
+    first, copies = F.col("before__copies"), F.col("_copies")
+    chunks = numbered.select(
+        *cols, first.alias("_first"), copies,
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((copies - 1) / F.lit(chunk_rows)).cast("bigint"))).alias("_chunk"),
+    )
+    start = F.col("_first") + F.col("_chunk") * F.lit(chunk_rows)
+    end = F.least(F.col("_first") + F.col("_copies"), start + F.lit(chunk_rows)) - 1
+    owners = (
+        chunks.select(*cols, start.alias("_start"), end.alias("_end"))
+        .repartition("_start")
+        .select(*cols, F.explode(F.sequence("_start", "_end")).alias("_slot"))
     )
     draws = df.sparkSession.range(n).select(
         F.col("id").alias(draw_col),

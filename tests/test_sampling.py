@@ -33,6 +33,15 @@ def test_bootstrap_draws_exactly_n_and_repeatably(spark):
     assert sample.join(df.distinct(), ["a", "b"], "left_anti").count() == 0
 
 
+def test_bootstrap_spreads_a_hot_row(spark):
+    df = spark.createDataFrame([(1, "hot")] * 2500 + [(2, "cold")], "a int, b string")
+    sample = sampling.bootstrap_sample(df, 5000, seed=3, chunk_rows=100)
+    assert sample.count() == 5000
+    cold = sample.where("b = 'cold'").count()
+    assert cold < 20
+    assert rows(sample) == rows(sampling.bootstrap_sample(df.repartition(5), 5000, seed=3, chunk_rows=7))
+
+
 def test_bootstrap_of_one_row(spark):
     df = spark.createDataFrame([(1, "x")], "a int, b string")
     assert [tuple(r) for r in sampling.bootstrap_sample(df, 3).orderBy("draw").collect()] == [(0, 1, "x"), (1, 1, "x"), (2, 1, "x")]
