@@ -351,3 +351,18 @@ def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(plays, "song_id", "play_count", report_share=0.00075, error_share=0.00025).withColumnRenamed(
         "estimate", "plays"
     )
+
+
+def approx_heavy_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users holding more than a thousandth of all plays, with estimated plays.
+
+    Flags shared or automated accounts: every user above 0.1% of all valid
+    plays is reported, none below 0.05%, and estimates are within 0.05% of
+    all plays.
+    """
+    from playlens.operators.sketches import heavy_hitters
+
+    plays = _typed(spark, data_dir).select("user_id", "play_count")
+    return heavy_hitters(plays, "user_id", "play_count", report_share=0.00075, error_share=0.00025).withColumnRenamed(
+        "estimate", "plays"
+    )

@@ -52,6 +52,20 @@ def test_heavy_songs_on_tables(spark, sf001):
         assert abs(est - exact[song]) <= 0.0005 * total
 
 
+def test_heavy_listeners_on_tables(spark, sf001):
+    got = {r.user_id: r.plays for r in listening_jobs.approx_heavy_listeners(spark, sf001).collect()}
+    exact = {r.user_id: r.plays for r in listening_jobs.user_play_totals(spark, sf001).collect()}
+    total = sum(exact.values())
+    assert got, "the shared account must be reported"
+    for user, p in exact.items():
+        if p > 0.001 * total:
+            assert user in got
+        if p < 0.0005 * total:
+            assert user not in got
+    for user, est in got.items():
+        assert abs(est - exact[user]) <= 0.0005 * total
+
+
 def test_approx_distinct_within_five_percent(spark, sf001):
     approx = listening_jobs.approx_distinct_users_and_songs(spark, sf001).first()
     triplets = cleaning_jobs.read_triplets_typed(spark, sf001)
