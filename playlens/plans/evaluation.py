@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import labels, metrics
-from playlens.plans.common import LABELLED_SQL, report
+from playlens.plans.common import COUNT_SQL, LABELLED_SQL, SONG_CUT_SQL, report, unit_hash_sql
 from playlens.plans.recommendation import ratings_with_split
 from playlens.sources.tables import Tables
 
@@ -140,3 +140,17 @@ def rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     means = train.groupBy("user_id").agg(F.avg("play_count").alias("prediction"))
     scored = test.join(means, "user_id", "left")
     return report(metrics.rating_error(scored))
+
+
+RATING_ERROR_SQL = f"""
+WITH v AS (SELECT user_id, song_id, {COUNT_SQL} AS play_count FROM listen_triplets),
+r AS (SELECT user_id, play_count,
+             CASE WHEN {unit_hash_sql('12345', "user_id || ':' || song_id")} < 0.8 THEN 'train' ELSE 'test' END AS split
+      FROM v WHERE play_count > 8 AND song_id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM sid_mismatches m WHERE {SONG_CUT_SQL} = v.song_id)),
+means AS (SELECT user_id, avg(play_count) AS prediction FROM r WHERE split = 'train' GROUP BY user_id),
+t AS (SELECT r.play_count, means.prediction FROM r LEFT JOIN means ON r.user_id = means.user_id WHERE r.split = 'test')
+SELECT count(*) AS test_rows, count(prediction) AS scored_rows, count(*) - count(prediction) AS dropped_rows,
+       round(sqrt(avg((prediction - play_count) * (prediction - play_count))), 6) AS rmse
+FROM t
+"""

@@ -68,6 +68,7 @@ CASES = [
     (evaluation.binary_metrics, evaluation.BINARY_METRICS_SQL),
     (evaluation.weighted_metrics, evaluation.WEIGHTED_METRICS_SQL),
     (evaluation.per_class_metrics, evaluation.PER_CLASS_METRICS_SQL),
+    (evaluation.rating_error, evaluation.RATING_ERROR_SQL),
     (sampling.stratified_sample, sampling.STRATIFIED_SAMPLE_SQL),
     (sampling.train_test_split, sampling.TRAIN_TEST_SPLIT_SQL),
     (recommendation.als_holdout_split, recommendation.ALS_HOLDOUT_SPLIT_SQL),
