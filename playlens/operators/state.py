@@ -1,22 +1,34 @@
-"""A current-state table kept as immutable versions on shared storage.
-
-Each merge reads the newest committed version, combines it with new reports
-through `latest_counts` (an associative, idempotent maximum), and writes the
-result as the next version folder.  A version counts only once Spark has
-committed it (its _SUCCESS marker exists), so a job that dies mid-write
-leaves the previous version in place and simply runs again.
+"""A current-state table kept as immutable, bucketed versions on shared storage.
+
+The table holds each (user_id, song_id)'s latest report.  Every version is
+written bucketed by (user_id, song_id): a merge reads the newest committed
+version as a bucketed table, hash-partitions only the new reports into the
+same buckets, and joins the two without moving the (much larger) state.  The
+latest report per key is the maximum of (logged_at, play_count), which is
+associative and idempotent, so merging the same reports again, or batches
+in any order, gives the same table.
+
+A version counts only once Spark has committed it (its _SUCCESS marker
+exists), so a job that dies mid-write leaves the previous version in place
+and can simply run again.  The bucket count is part of each version's
+folder name and stays fixed for the table's life.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from playlens.operators.cleaning import TRIPLET_COLUMNS
 from playlens.schemas import schema
 
-from playlens.operators.cleaning import TRIPLET_COLUMNS, latest_counts, merge_latest
-
+KEYS = ("user_id", "song_id")
 STATE_SCHEMA = schema("user_id string, song_id string, play_count bigint, logged_at timestamp")
+_VERSION = re.compile(r"^version=(\d+)-buckets=(\d+)$")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -25,48 +37,94 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under `root` whose write has been committed."""
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
+    """(version, buckets, path) of every committed version under `root`."""
     fs, hroot = _hadoop_fs(spark, root)
     if not fs.exists(hroot):
         return []
-    versions = []
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = []
     for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+        match = _VERSION.match(status.getPath().getName())
+        if status.isDirectory() and match and fs.exists(Path(status.getPath(), "_SUCCESS")):
+            found.append((int(match.group(1)), int(match.group(2)), status.getPath().toString()))
+    return sorted(found)
+
+
+def _latest(df: DataFrame, alias: str) -> DataFrame:
+    """One row per key with the maximum (logged_at, play_count) as a struct."""
+    best = F.max(F.struct(F.col("logged_at"), F.col("play_count"))).alias(alias)
+    return df.groupBy(*KEYS).agg(best)
 
 
 class KeyedStateTable:
     """Each (user_id, song_id)'s latest report, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._buckets = buckets
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
+    def buckets(self) -> int:
+        versions = committed_versions(self.spark, self.root)
+        if versions:
+            return versions[-1][1]
+        if self._buckets:
+            return self._buckets
+        return max(64, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def latest_version(self) -> int | None:
         versions = committed_versions(self.spark, self.root)
-        return versions[-1] if versions else None
+        return versions[-1][0] if versions else None
+
+    def _table_name(self, path: str) -> str:
+        return "playlens_state_" + hashlib.md5(path.encode()).hexdigest()[:16]
 
     def read(self) -> DataFrame:
-        version = self.latest_version()
-        if version is None:
+        """The newest committed version as a bucketed table (empty if none)."""
+        versions = committed_versions(self.spark, self.root)
+        if not versions:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self._version_path(version))
-
-    def merge(self, reports: DataFrame) -> int:
-        """Merge reports (valid count, non-null song) and commit a new version."""
+        _, buckets, path = versions[-1]
+        name = self._table_name(path)
+        location = path.replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} "
+            "(user_id STRING, song_id STRING, play_count BIGINT, logged_at TIMESTAMP) USING parquet "
+            f"CLUSTERED BY (user_id, song_id) SORTED BY (user_id, song_id) INTO {buckets} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        return self.spark.table(name)
+
+    def merged(self, reports: DataFrame) -> tuple[DataFrame, int, int]:
+        """The next version's rows, its number and its bucket count (not yet written)."""
+        buckets = self.buckets()
         version = self.latest_version()
+        updates = _latest(reports.select(*TRIPLET_COLUMNS).repartition(buckets, *KEYS), "_new")
         if version is None:
-            merged = latest_counts(reports.select(*TRIPLET_COLUMNS))
+            merged = updates.select(*KEYS, F.col("_new.play_count").alias("play_count"), F.col("_new.logged_at").alias("logged_at"))
             target = 1
         else:
-            merged = merge_latest(self.read(), reports)
+            state = self.read().select(*KEYS, F.struct("logged_at", "play_count").alias("_old"))
+            best = F.greatest(F.col("_old"), F.col("_new"))
+            merged = state.join(updates, list(KEYS), "full_outer").select(
+                *KEYS, best.getField("play_count").alias("play_count"), best.getField("logged_at").alias("logged_at")
+            )
             target = version + 1
-        merged.write.mode("errorifexists").parquet(self._version_path(target))
+        return merged, target, buckets
+
+    def merge(self, reports: DataFrame) -> int:
+        """Merge reports (valid count, non-null song) and commit a new version."""
+        merged, target, buckets = self.merged(reports)
+        path = f"{self.root}/version={target:08d}-buckets={buckets}"
+        writer_table = "playlens_write_" + uuid.uuid4().hex[:16]
+        (
+            merged.write.mode("errorifexists")
+            .bucketBy(buckets, *KEYS)
+            .sortBy(*KEYS)
+            .option("path", path)
+            .saveAsTable(writer_table)
+        )
+        # Only the catalog entry goes; the files stay as the new version.
+        self.spark.sql(f"DROP TABLE IF EXISTS {writer_table}")
         return target
