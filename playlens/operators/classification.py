@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -28,6 +28,11 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
 
 
+def fit_pipeline(df: DataFrame, stages: Sequence) -> PipelineModel:
+    """Fit stages (feature steps and an estimator) as one reusable transform."""
+    return Pipeline(stages=list(stages)).fit(df)
+
+
 def fit_logistic(train: DataFrame, label: str = "label", max_iter: int = 20, reg: float = 0.3) -> LogisticRegressionModel:
     """Binary logistic regression with an L2 penalty."""
     return LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg).fit(train)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.counts import count_rejection, parsed_count
 from playlens.functions.text import fixed_width
+from playlens.operators.tables import parse_fixed_width
 
 # Fixed-width layout of a check line: "ERROR: <" song ID, space, track ID, "> ".
 SONG_FIELD = (9, 18)
@@ -57,14 +58,10 @@ def check_pairs(lines: DataFrame, accepted: bool | None = None) -> DataFrame:
     Columns: value, [accepted], song_id, track_id.  Short or blank lines give
     empty strings, never nulls.
     """
-    cols = [F.col("value")]
     if accepted is not None:
-        cols.append(F.lit(accepted).alias("accepted"))
-    cols += [
-        fixed_width("value", *SONG_FIELD).alias("song_id"),
-        fixed_width("value", *TRACK_FIELD).alias("track_id"),
-    ]
-    return lines.select(*cols)
+        lines = lines.withColumn("accepted", F.lit(accepted))
+    keep = ["value"] + (["accepted"] if accepted is not None else [])
+    return parse_fixed_width(lines, {"song_id": SONG_FIELD, "track_id": TRACK_FIELD}, keep=keep)
 
 
 def mismatched_songs(mismatch_lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.labels import binary_label
 from playlens.functions.text import bare_track_id
+from playlens.operators.tables import filter_not_null
 
 # The ten method-of-moments numbers and the five the models use.
 MOMENT_COLUMNS = ("sd1", "sd2", "sd3", "sd4", "sd5", "a1", "a2", "a3", "a4", "a5")
@@ -48,10 +49,7 @@ def labelled_tracks(moments: DataFrame, genres: DataFrame, numbers: Sequence[str
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows without a null in any of `cols`."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return filter_not_null(df, cols)
 
 
 def class_index(df: DataFrame, col: str, out: str = "class_index") -> DataFrame:

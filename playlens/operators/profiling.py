@@ -124,6 +124,15 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return pearson_matrix(average_ranks(df, cols), cols)
 
 
+def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearson") -> DataFrame:
+    """Long-format correlation matrix: 'pearson' or 'spearman' (average ranks)."""
+    if method == "pearson":
+        return pearson_matrix(df, cols)
+    if method == "spearman":
+        return spearman_matrix(df, cols)
+    raise ValueError(f"unknown correlation method {method!r}")
+
+
 def prune_correlated(corr_rows: list, cols: Sequence[str], threshold: float = 0.9) -> list[tuple]:
     """Greedy choice of features from a correlation matrix.
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from playlens.functions.text import bare_track_id, strip_spaces
 from playlens.operators import labels, profiling
+from playlens.operators.tables import distinct_values, label_counts
 from playlens.plans.common import BARE_TRACK_SQL, LABELLED_SQL, report
 from playlens.session import new_scratch_dir
 from playlens.sources.attributes import (
@@ -84,7 +85,7 @@ SELECT track_id, sd1, sd5, a1, a2, a5, genre FROM ({LABELLED_SQL}) WHERE genre I
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per top-genre value (exact text, null as one group)."""
-    return Tables(spark, data_dir).genres.groupBy("genre").agg(F.count(F.lit(1)).alias("tracks"))
+    return label_counts(Tables(spark, data_dir).genres, "genre", "tracks")
 
 
 GENRE_COUNTS_SQL = "SELECT genre, count(*) AS tracks FROM genre_labels GROUP BY genre"
@@ -92,7 +93,7 @@ GENRE_COUNTS_SQL = "SELECT genre, count(*) AS tracks FROM genre_labels GROUP BY
 
 def style_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per style value (exact text, null as one group)."""
-    return Tables(spark, data_dir).styles.groupBy("style").agg(F.count(F.lit(1)).alias("tracks"))
+    return label_counts(Tables(spark, data_dir).styles, "style", "tracks")
 
 
 STYLE_COUNTS_SQL = "SELECT style, count(*) AS tracks FROM style_labels GROUP BY style"
@@ -249,7 +250,7 @@ SELECT *, bool_and(data_type IS NOT NULL) OVER (PARTITION BY feature_set) AS val
 
 def distinct_attribute_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct declared column names (exact text)."""
-    return Tables(spark, data_dir).attributes.select("name").distinct()
+    return distinct_values(Tables(spark, data_dir).attributes, ["name"])
 
 
 DISTINCT_ATTRIBUTE_NAMES_SQL = "SELECT DISTINCT name FROM audio_attributes"

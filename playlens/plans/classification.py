@@ -66,13 +66,17 @@ def _first(df: DataFrame) -> dict:
 
 def electronic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train logistic regression for Electronic and report its held-out quality."""
-    model, train, scored = _logistic_scores(spark, data_dir)
-    scored = scored.cache()
+    train, test = electronic_split(spark, data_dir)
+    train = train.cache()
+    scored = None
     try:
+        train_rows = train.count()
+        model = classification.fit_logistic(train)
+        scored = classification.binary_scores(model, test).cache()
         auc = _first(metrics.auroc(scored))
         quality = _first(metrics.binary_metrics(scored))
         row = (
-            train.count(),
+            train_rows,
             auc["positives"] + auc["negatives"],
             auc["positives"],
             auc["auroc"],
@@ -81,7 +85,9 @@ def electronic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             quality["recall"],
         )
     finally:
-        scored.unpersist()
+        train.unpersist()
+        if scored is not None:
+            scored.unpersist()
     schema = ("train_rows bigint, test_rows bigint, test_positives bigint, auroc double, "
               "accuracy double, precision double, recall double")
     return report(spark.createDataFrame([row], schema))

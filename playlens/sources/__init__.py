@@ -2,7 +2,7 @@
 attribute-driven schemas and dataset inventories."""
 
 from playlens.sources.tables import INPUT_TABLES, Tables, read_table, table_path
-from playlens.sources.text import read_delimited, read_lines, read_untyped, write_delimited
+from playlens.sources.text import read_delimited, read_inferred, read_lines, read_untyped, write_delimited
 from playlens.sources.attributes import (
     attribute_schema,
     attribute_struct,
@@ -18,6 +18,7 @@ __all__ = [
     "dataset_line_counts",
     "dataset_sizes",
     "read_delimited",
+    "read_inferred",
     "read_lines",
     "read_table",
     "read_untyped",

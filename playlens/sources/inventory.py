@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlens.operators.tables import row_counts
+
 
 def _reader_format(path: str) -> str:
     return "parquet" if path.rstrip("/").endswith(".parquet") else "text"
@@ -18,13 +20,7 @@ def dataset_line_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame
     Every dataset is counted by the executors: Parquet counts come from file
     footers, text counts include a last line without a newline and gzip parts.
     """
-    counts = [
-        spark.read.format(_reader_format(path)).load(path)
-        .agg(F.count(F.lit(1)).alias("records"))
-        .select(F.lit(name).alias("dataset"), "records")
-        for name, path in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return row_counts({name: spark.read.format(_reader_format(path)).load(path) for name, path in paths.items()})
 
 
 def dataset_sizes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

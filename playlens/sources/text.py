@@ -29,6 +29,15 @@ def read_untyped(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return spark.read.options(**_READ).csv(path, sep=sep, header=False)
 
 
+def read_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Headerless delimited text with column types inferred by an extra scan.
+
+    Inference reads the data once more; prefer `read_delimited` or an
+    attribute-driven schema for large inputs.
+    """
+    return spark.read.options(**_READ).csv(path, sep=sep, header=False, inferSchema=True)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write a headerless delimited folder; by default fail if `path` exists.
 
