@@ -88,19 +88,25 @@ def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "p
 
 
 def _class_table(scored: DataFrame, label: str, prediction: str) -> DataFrame:
-    """Per class c: n (true rows), correct, predicted.  Small: one row per class."""
+    """Per class c: n (true rows), correct, predicted.  One row per class.
+
+    Rows are counted per (label, prediction) pair; each pair then adds its
+    count to the true class and to the predicted class in one aggregation.
+    """
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
     pairs = scored.groupBy(y.alias("_y"), p.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    truth = pairs.groupBy(F.col("_y").alias("_class")).agg(
-        F.sum("_n").alias("n"), F.coalesce(F.sum(F.when(F.col("_y") == F.col("_p"), F.col("_n"))), F.lit(0)).alias("correct")
-    )
-    predicted = pairs.groupBy(F.col("_p").alias("_class")).agg(F.sum("_n").alias("predicted"))
-    return truth.join(predicted, "_class", "full").select(
-        "_class",
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce("correct", F.lit(0)).cast("bigint").alias("correct"),
-        F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
+    roles = F.explode(F.array(
+        F.struct(F.col("_y").alias("_class"), F.col("_n").alias("n"),
+                 F.when(F.col("_y") == F.col("_p"), F.col("_n")).otherwise(F.lit(0)).alias("correct"),
+                 F.lit(0).cast("bigint").alias("predicted")),
+        F.struct(F.col("_p").alias("_class"), F.lit(0).cast("bigint").alias("n"),
+                 F.lit(0).cast("bigint").alias("correct"), F.col("_n").alias("predicted")),
+    )).alias("_r")
+    return pairs.select(roles).select("_r.*").groupBy("_class").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.sum("correct").cast("bigint").alias("correct"),
+        F.sum("predicted").cast("bigint").alias("predicted"),
     )
 
 
