@@ -86,3 +86,11 @@ def test_plays_above_is_strict(spark):
     raw = spark.createDataFrame([(c,) for c in ["5", "6", "8", "9"]], "play_count string")
     assert sorted(r[0] for r in cleaning.plays_above(raw, 5).collect()) == [6, 8, 9]
     assert [r[0] for r in cleaning.plays_above(raw, 8).collect()] == [9]
+
+
+def test_class_index_most_frequent_first_ties_by_text(spark):
+    from playlens.operators.labels import class_index
+
+    df = spark.createDataFrame([("z",), ("z",), ("c",), ("b",)], "genre string")
+    got = {r.genre: r.class_index for r in class_index(df, "genre").collect()}
+    assert got == {"z": 0, "b": 1, "c": 2}

@@ -93,3 +93,17 @@ def test_factors_cover_training_ids(spark):
     assert factors.where(F.size("factors") != 10).count() == 0
     err = recommendation_jobs.als_rating_error(spark, sf).first()
     assert err.test_rows == err.scored_rows + err.dropped_rows
+
+
+def test_unseen_users_are_dropped_and_counted(spark):
+    # Made-up ratings; user "new" only appears in the held-out rows.
+    train = spark.createDataFrame(
+        [(f"u{u}", f"s{i}", 1 + (u + i) % 5) for u in range(20) for i in range(10)],
+        "user_id string, song_id string, play_count bigint",
+    )
+    test = spark.createDataFrame([("u1", "s1", 3), ("new", "s1", 4), ("u2", "unknown", 2)],
+                                 "user_id string, song_id string, play_count bigint")
+    model = recommendation.fit_recommender(train, max_iter=3)
+    err = metrics.rating_error(model.score(test)).first()
+    assert (err.test_rows, err.scored_rows, err.dropped_rows) == (3, 1, 2)
+    assert err.rmse is not None
