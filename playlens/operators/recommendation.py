@@ -97,8 +97,14 @@ def fit_recommender(
     reg: float = 0.01,
     implicit: bool = False,
     seed: int = 12345,
+    blocks: int | None = None,
 ) -> Recommender:
-    """Fit explicit-feedback ALS (or implicit) on user_id, song_id, play_count."""
+    """Fit explicit-feedback ALS (or implicit) on user_id, song_id, play_count.
+
+    `blocks` sets the user and item block counts, which bound ALS's
+    parallelism; by default it follows the cluster's default parallelism
+    rather than ALS's fixed 10.
+    """
     # The ID maps are used by the fit, recommendations, factors and scoring;
     # checkpointing them (to spark.checkpoint.dir) computes each map once and
     # keeps its lineage short.
@@ -108,6 +114,7 @@ def fit_recommender(
     encoded = train.join(users, "user_id").join(songs, "song_id").select(
         "user_index", "song_index", F.col("play_count").cast("float").alias("rating")
     )
+    n_blocks = blocks or max(1, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -118,5 +125,7 @@ def fit_recommender(
         ratingCol="rating",
         coldStartStrategy="nan",
         seed=seed,
+        numUserBlocks=n_blocks,
+        numItemBlocks=n_blocks,
     )
     return Recommender(als.fit(encoded), users, songs)
