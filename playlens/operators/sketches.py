@@ -14,14 +14,20 @@ partition are shuffled, whatever the data size or skew.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.session import scratch_root
 
+# The per-partition summarizer runs in Python workers.  Shipping this module's
+# functions by value means workers need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counters: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction to at most k counters."""
