@@ -139,8 +139,3 @@ def upsert_reports(raw: DataFrame) -> DataFrame:
     """Reports eligible for the current-state table: valid count, non-null song."""
     return valid_plays(raw).where(F.col("song_id").isNotNull()).select(*TRIPLET_COLUMNS)
 
-
-def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge new reports into a current-state table keyed by user and song."""
-    cols = list(TRIPLET_COLUMNS)
-    return latest_counts(current.select(*cols).unionByName(updates.select(*cols)))

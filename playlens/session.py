@@ -8,7 +8,6 @@ laptop or a test) does the library create a local folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,11 +59,3 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     root = scratch_root(spark)
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a `file:` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
