@@ -50,12 +50,22 @@ class BatchLog:
         df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
 
     def committed(self) -> list[str]:
-        fs, hroot = _fs(self.spark, self.root)
-        if not fs.exists(hroot):
-            return []
-        batches = sorted(s.getPath().toString() for s in fs.listStatus(hroot) if s.isDirectory())
-        paths = [self._committed_attempt(b) for b in batches]
-        return [p for p in paths if p is not None]
+        """One committed attempt folder per batch, in batch order.
+
+        A single glob over the _SUCCESS markers finds every committed
+        attempt, however many batches the log holds.
+        """
+        fs, _ = _fs(self.spark, self.root)
+        Path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        statuses = fs.globStatus(Path(f"{self.root}/batch=*/attempt=*/_SUCCESS")) or []
+        chosen: dict[str, str] = {}
+        for status in statuses:
+            attempt = status.getPath().getParent()
+            batch = attempt.getParent().getName()
+            path = attempt.toString()
+            if batch not in chosen or path < chosen[batch]:
+                chosen[batch] = path
+        return [chosen[b] for b in sorted(chosen)]
 
     def read(self, schema: StructType) -> DataFrame:
         paths = self.committed()
