@@ -22,7 +22,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 class BatchLog:
-    """Micro-batch outputs under `root/batch=<id>/attempt=<uuid>`."""
+    """Micro-batch outputs under `root/batch=<id>/attempt=<uuid>`.
+
+    `compact` writes a snapshot under `root/snapshot=<id>/attempt=<uuid>`;
+    readers then take the newest committed snapshot and only the batches
+    after it, so a long-running stream is not re-read from its first batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,26 +54,45 @@ class BatchLog:
             return
         df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
 
-    def committed(self) -> list[str]:
-        """One committed attempt folder per batch, in batch order.
+    def committed_attempts(self, kind: str) -> dict[int, str]:
+        """{id: first committed attempt folder} for `kind` ('batch' or 'snapshot').
 
         A single glob over the _SUCCESS markers finds every committed
-        attempt, however many batches the log holds.
+        attempt, however many entries the log holds.
         """
         fs, _ = _fs(self.spark, self.root)
         Path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        statuses = fs.globStatus(Path(f"{self.root}/batch=*/attempt=*/_SUCCESS")) or []
-        chosen: dict[str, str] = {}
+        statuses = fs.globStatus(Path(f"{self.root}/{kind}=*/attempt=*/_SUCCESS")) or []
+        chosen: dict[int, str] = {}
         for status in statuses:
             attempt = status.getPath().getParent()
-            batch = attempt.getParent().getName()
+            entry = int(attempt.getParent().getName().split("=", 1)[1])
             path = attempt.toString()
-            if batch not in chosen or path < chosen[batch]:
-                chosen[batch] = path
-        return [chosen[b] for b in sorted(chosen)]
+            if entry not in chosen or path < chosen[entry]:
+                chosen[entry] = path
+        return chosen
+
+    def committed(self) -> list[str]:
+        """The newest committed snapshot (if any), then every later batch, in order."""
+        snapshots = self.committed_attempts("snapshot")
+        batches = self.committed_attempts("batch")
+        if snapshots:
+            last = max(snapshots)
+            return [snapshots[last]] + [batches[b] for b in sorted(batches) if b > last]
+        return [batches[b] for b in sorted(batches)]
 
     def read(self, schema: StructType) -> DataFrame:
         paths = self.committed()
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, current: DataFrame, upto: int) -> int:
+        """Write `current`, the state after batch `upto`, as a snapshot.
+
+        `current` must carry the batch column the log's readers order by and
+        cover exactly the batches up to `upto`.  Earlier entries are left in
+        place and simply no longer read.
+        """
+        current.write.mode("errorifexists").parquet(f"{self.root}/snapshot={upto:012d}/attempt={uuid.uuid4().hex}")
+        return upto

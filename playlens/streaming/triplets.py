@@ -110,6 +110,25 @@ def current_rows(log: BatchLog, schema: StructType, keys: Sequence[str]) -> Data
     return logged.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def compact_log(log: BatchLog, schema: StructType, keys: Sequence[str]) -> int | None:
+    """Snapshot the current rows of a totals or upsert log (see BatchLog.compact).
+
+    Safe to run beside a live stream: the snapshot covers the batches
+    committed when it starts, and later batches are read after it.
+    """
+    batches = log.committed_attempts("batch")
+    if not batches:
+        return None
+    last = max(batches)
+    logged = log.read(StructType([*schema.fields, StructField("_batch", LongType(), True)])).where(F.col("_batch") <= last)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = F.max_by(F.struct(*values, F.col("_batch")), F.col("_batch")).alias("_latest")
+    current = logged.groupBy(*keys).agg(latest).select(
+        *keys, *[F.col(f"_latest.{v}").alias(v) for v in values], F.col("_latest._batch").alias("_batch")
+    )
+    return log.compact(current, last)
+
+
 def valid_reports(reports: DataFrame) -> DataFrame:
     """Reports with a valid count (at least 1), typed."""
     return cleaning.valid_plays(reports)

@@ -48,3 +48,13 @@ def test_prune_walks_columns_in_order():
 def test_finite_rows_drop_nan_and_infinity(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (float("inf"),), (None,)], "x double")
     assert profiling.finite_rows(df, ["x"]).count() == 1
+
+
+def test_planted_correlations_leave_the_five_model_features(spark, sf001):
+    from playlens.operators.labels import MODEL_FEATURES
+    from playlens.plans import catalog
+
+    rows = catalog.prune_correlated_features(spark, sf001).orderBy("position").collect()
+    assert tuple(r.feature for r in rows if r.kept) == MODEL_FEATURES
+    assert {r.feature: r.dropped_for for r in rows if not r.kept} == {
+        "sd2": "sd1", "sd3": "sd1", "sd4": "sd1", "a3": "sd5", "a4": "sd5"}

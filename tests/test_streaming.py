@@ -113,3 +113,17 @@ def test_batch_log_skips_a_committed_batch(spark, workdir):
     log.write(df, 0)
     log.write(df, 1)
     assert log.read(df.schema).count() == 2
+
+
+def test_compacted_log_reads_the_same(spark, workdir):
+    log = BatchLog(spark, f"{workdir}/log")
+    schema = streams.SONG_TOTALS_SCHEMA
+    rows_by_batch = [[("a", 1, 1), ("b", 2, 1)], [("a", 5, 2)], [("c", 1, 1)]]
+    for batch_id, batch_rows in enumerate(rows_by_batch[:2]):
+        log.write(spark.createDataFrame(batch_rows, schema).withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+    before = rows(streams.current_rows(log, schema, ["song_id"]))
+    assert streams.compact_log(log, schema, ["song_id"]) == 1
+    assert rows(streams.current_rows(log, schema, ["song_id"])) == before
+    log.write(spark.createDataFrame(rows_by_batch[2], schema).withColumn("_batch", F.lit(2).cast("bigint")), 2)
+    assert rows(streams.current_rows(log, schema, ["song_id"])) == [("a", 5, 2), ("b", 2, 1), ("c", 1, 1)]
+    assert len(log.committed()) == 2
