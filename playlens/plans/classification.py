@@ -133,21 +133,29 @@ def genre_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _genre_predictions(spark: SparkSession, data_dir: str):
+    """Fit one-vs-rest on the training split; return (train rows, test predictions, classes).
+
+    The training rows are cached only while the binary models are fitted.
+    """
     train, test, classes = genre_split(spark, data_dir)
     train = train.cache()
-    model = classification.fit_one_vs_rest(train, label="class")
-    scored = classification.class_predictions(model, test, keep=("class",)).cache()
-    return train, scored, classes
+    try:
+        train_rows = train.count()
+        model = classification.fit_one_vs_rest(train, label="class")
+    finally:
+        train.unpersist()
+    return train_rows, classification.class_predictions(model, test, keep=("class",)), classes
 
 
 def genre_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a one-vs-rest genre classifier and report its held-out quality."""
-    train, scored, classes = _genre_predictions(spark, data_dir)
+    train_rows, scored, classes = _genre_predictions(spark, data_dir)
+    scored = scored.cache()
     try:
         quality = _first(metrics.weighted_metrics(scored, label="class"))
         row = (
             classes.count(),
-            train.count(),
+            train_rows,
             scored.count(),
             quality["accuracy"],
             quality["weighted_precision"],
@@ -155,13 +163,11 @@ def genre_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     finally:
         scored.unpersist()
-        train.unpersist()
     schema = "classes bigint, train_rows bigint, test_rows bigint, accuracy double, weighted_precision double, weighted_recall double"
     return report(spark.createDataFrame([row], schema))
 
 
 def genre_one_vs_rest_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, precision and recall per genre of the one-vs-rest classifier."""
-    train, scored, classes = _genre_predictions(spark, data_dir)
-    train.unpersist()
+    _, scored, classes = _genre_predictions(spark, data_dir)
     return report(metrics.per_class_metrics(scored, classes, label="class"))
