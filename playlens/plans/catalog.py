@@ -296,7 +296,10 @@ def typed_moments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list]:
     """Moments rows checked and cast under the attribute schema, and that schema."""
     t = Tables(spark, data_dir)
     schema = attribute_struct(t.attributes, MOMENTS_SET)
-    return apply_attribute_schema(t.moments, schema), schema.fields
+    # The file's own column list (from its footer) is checked against the
+    # attribute rows, so a reordered or renamed file is caught.
+    as_stored = spark.read.parquet(t.path("moments_features"))
+    return apply_attribute_schema(as_stored, schema), schema.fields
 
 
 def load_moments_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,3 +39,17 @@ def test_profile_row(spark, sf0001):
 def test_unknown_type_word_fails_the_moments_load(spark, odd):
     assert catalog.load_moments_by_attributes(spark, odd).count() > 0
     assert catalog.attribute_schema(spark, odd).where("feature_set = 'rhythm_histogram' AND valid").count() == 0
+
+
+def test_moments_file_must_follow_the_attribute_order(spark, sf0001, workdir):
+    from playlens.sources.attributes import AttributeSchemaError
+    from playlens.sources.tables import read_table
+
+    folder = os.path.join(workdir, "tables")
+    for name in ("audio_attributes", "genre_labels"):
+        read_table(spark, sf0001, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    moments = read_table(spark, sf0001, "moments_features")
+    reordered = moments.select("sd2", "sd1", *[c for c in moments.columns if c not in ("sd1", "sd2")])
+    reordered.write.parquet(os.path.join(folder, "moments_features.parquet"))
+    with pytest.raises(AttributeSchemaError):
+        catalog.load_moments_by_attributes(spark, folder)
