@@ -315,7 +315,7 @@ LOAD_MOMENTS_BY_ATTRIBUTES_SQL = CLEAN_TRACK_IDS_SQL
 def audio_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of every numeric moments column."""
     typed, fields = typed_moments(spark, data_dir)
-    numeric = [(i + 1, f.name) for i, f in enumerate(fields) if isinstance(f.dataType, DoubleType)]
+    numeric = [(f.metadata["line_no"], f.name) for f in fields if isinstance(f.dataType, DoubleType)]
     return report(profiling.describe_columns(typed, [n for _, n in numeric], [p for p, _ in numeric]))
 
 

@@ -52,7 +52,9 @@ def attribute_schema(attributes: DataFrame) -> DataFrame:
 def attribute_struct(attributes: DataFrame, feature_set: str) -> StructType:
     """The StructType one feature file declares, in line order.
 
-    Only the attribute rows of that file reach the driver: one row per column.
+    Each field carries its attribute line number in its metadata
+    ("line_no").  Only the attribute rows of that file reach the driver: one
+    row per column.
     Raises AttributeSchemaError naming any unknown type word.
     """
     rows = (
@@ -75,7 +77,7 @@ def attribute_struct(attributes: DataFrame, feature_set: str) -> StructType:
                 f"unknown type word {row['type']!r} for column {name!r} "
                 f"(line {row['line_no']}) of feature set {feature_set!r}"
             )
-        fields.append(StructField(name, dtype, True))
+        fields.append(StructField(name, dtype, True, metadata={"line_no": row["line_no"]}))
     return StructType(fields)
 
 

@@ -65,6 +65,7 @@ def test_attribute_struct_in_line_order(spark):
     rows = [("f", 3, "id ", "string"), ("f", 1, "x", "real"), ("f", 2, "y", "NUMERIC"), ("g", 1, "z", "STRING")]
     schema = attributes.attribute_struct(attrs(spark, rows), "f")
     assert [(f.name, type(f.dataType)) for f in schema.fields] == [("x", DoubleType), ("y", DoubleType), ("id", StringType)]
+    assert [f.metadata["line_no"] for f in schema.fields] == [1, 2, 3]
 
 
 def test_unknown_type_word_is_an_error(spark):
