@@ -14,12 +14,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from
-# measured sizes, coalesces small shuffle partitions and splits skewed ones.
+# measured sizes, coalesces small shuffle partitions and splits skewed ones;
+# streaming state (one entry per user/song pair for some jobs) lives in
+# RocksDB on local disk rather than in executor memory, with changelog
+# checkpoints so each micro-batch uploads only what changed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
