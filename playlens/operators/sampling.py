@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.hashing import unit_hash
 from playlens.operators.ordering import preceding_sums
+from playlens.operators.tables import filter_equal, union_all
 
 
 def with_split(df: DataFrame, key: Column, seed: str | int, train_share: float, out: str = "split") -> DataFrame:
@@ -96,7 +97,7 @@ def oversample_minority(df: DataFrame, label: str = "label", seed: int = 123) ->
     majority, majority_rows = ordered[0]
     minority = ordered[1][0]
     drawn = bootstrap_sample(df.where(F.col(label) == F.lit(minority)), majority_rows, seed).drop("draw")
-    return df.where(F.col(label) == F.lit(majority)).unionByName(drawn)
+    return union_all(filter_equal(df, **{label: majority}), drawn)
 
 
 def split_then_rebalance(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import classification, labels, metrics
 from playlens.operators.sampling import split
+from playlens.operators.tables import cast_columns, drop_columns
 from playlens.plans.common import report
 from playlens.sources.tables import Tables
 
@@ -125,8 +126,8 @@ def electronic_classifier_comparison(spark: SparkSession, data_dir: str) -> Data
 
 def genre_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(train, test, classes) for the multiclass model: test when u('100', track_id) >= 0.7."""
-    rows = complete_labelled(spark, data_dir).where(F.col("genre").isNotNull()).drop("label")
-    indexed = labels.class_index(rows, "genre", "class").withColumn("class", F.col("class").cast("int"))
+    rows = drop_columns(complete_labelled(spark, data_dir).where(F.col("genre").isNotNull()), ["label"])
+    indexed = cast_columns(labels.class_index(rows, "genre", "class"), {"class": "int"})
     classes = indexed.select("class", "genre").distinct()
     train, test = split(indexed, F.col("track_id"), "100", 0.7)
     return train, test, classes

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import cleaning, listening
 from playlens.operators.ordering import ranked_top
+from playlens.operators.tables import filter_equal
 from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL
 from playlens.session import new_scratch_dir
 from playlens.sources.tables import Tables
@@ -159,10 +160,7 @@ def songs_of_user(spark: SparkSession, data_dir: str, user: str | None = None) -
     triplets = Tables(spark, data_dir).triplets
     if user is None:
         user = most_active_user(triplets)
-    songs = (
-        triplets.where(F.col("user_id") == F.lit(user))
-        .agg(F.count_distinct("song_id").alias("songs"))
-    )
+    songs = filter_equal(triplets, user_id=user).agg(F.count_distinct("song_id").alias("songs"))
     return songs.select(F.lit(user).cast("string").alias("user_id"), "songs")
 
 
