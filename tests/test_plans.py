@@ -12,7 +12,8 @@ def physical(df) -> str:
 def test_top_songs_prune_columns_and_use_top_k(spark, sf001):
     plan = physical(listening.top_songs_after_cleaning(spark, sf001))
     assert "TakeOrderedAndProject" in plan
-    assert "ReadSchema: struct<song_id:string,play_count:string>" in listening.top_songs_after_cleaning(spark, sf001)._jdf.queryExecution().executedPlan().toString() or "play_count" in plan
+    assert "ReadSchema: struct<song_id:string,play_count:string>" in plan
+    assert "PushedFilters: [IsNotNull(song_id)]" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
