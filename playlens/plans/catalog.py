@@ -158,6 +158,33 @@ def prune_correlated_features(spark: SparkSession, data_dir: str, threshold: flo
     return spark.createDataFrame(rows, "feature string, position int, kept boolean, dropped_for string")
 
 
+def _prune_sql(cols, threshold: float) -> str:
+    """The greedy walk as one SELECT: each kept_j refers to the kept_i before it."""
+    n = len(cols)
+
+    def reaches(i: int, j: int) -> str:
+        a, b = cols[min(i, j)], cols[max(i, j)]
+        return (f"coalesce(CASE WHEN stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 "
+                f"THEN abs(corr({a}, {b})) >= {threshold} END, false)")
+
+    kept = []
+    for j in range(n):
+        blockers = " OR ".join(f"(kept_{i} AND {reaches(i, j)})" for i in range(j)) or "false"
+        kept.append(f"NOT ({blockers}) AS kept_{j}")
+    dropped = []
+    for j in range(n):
+        whens = " ".join(f"WHEN kept_{i} AND {reaches(i, j)} THEN '{cols[i]}'" for i in range(j))
+        dropped.append(f"CASE {whens} END AS dropped_{j}" if whens else f"CAST(NULL AS VARCHAR) AS dropped_{j}")
+    rows = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, CAST({j + 1} AS INTEGER) AS position, kept_{j} AS kept, dropped_{j} AS dropped_for FROM walk"
+        for j, c in enumerate(cols)
+    )
+    return f"WITH finite AS ({_FINITE_MOMENTS_SQL}), walk AS (SELECT {', '.join(kept + dropped)} FROM finite) {rows}"
+
+
+PRUNE_CORRELATED_FEATURES_SQL = _prune_sql(labels.MOMENT_COLUMNS, 0.9)
+
+
 def describe_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of every position of every feature set."""
     values = Tables(spark, data_dir).vectors.select(

@@ -51,6 +51,7 @@ CASES = [
     (catalog.class_balance, catalog.CLASS_BALANCE_SQL),
     (catalog.moments_correlation, catalog.MOMENTS_CORRELATION_SQL),
     (catalog.moments_spearman, catalog.MOMENTS_SPEARMAN_SQL),
+    (catalog.prune_correlated_features, catalog.PRUNE_CORRELATED_FEATURES_SQL),
     (catalog.describe_feature_vectors, catalog.DESCRIBE_FEATURE_VECTORS_SQL),
     (catalog.track_feature_coverage, catalog.TRACK_FEATURE_COVERAGE_SQL),
     (catalog.feature_set_row_counts, catalog.FEATURE_SET_ROW_COUNTS_SQL),
