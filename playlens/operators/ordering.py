@@ -2,9 +2,10 @@
 
 A window ordered over a whole table runs in a single task.  `preceding_sums`
 instead splits the global order into contiguous key ranges with a range
-repartition, sums each range, turns the small per-range table into offsets,
-and adds to each row its running sum inside its range.  No task ever holds
-more than one range, and only per-range totals are combined.
+repartition, checkpoints that assignment, sums each range, turns the small
+per-range table into offsets, and adds to each row its running sum inside its
+range.  No task ever holds more than one range, and only per-range totals are
+combined.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.session import scratch_root
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -52,6 +55,12 @@ def preceding_sums(
     """
     n = ranges or _partitions(df)
     ranged = df.repartitionByRange(n, *groups, *order).withColumn("_range", F.spark_partition_id())
+    # Both the per-range totals and the in-range sums must see the same range
+    # of every row.  Range bounds are sampled when a range shuffle runs, so the
+    # assignment is materialised once (a reliable checkpoint on shared
+    # storage) instead of being recomputed by each branch.
+    scratch_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     keys = [*groups, "_range"]
     totals = ranged.groupBy(*keys).agg(*[F.sum(c).alias(f"_total_{c}") for c in sums])
     earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
