@@ -9,8 +9,6 @@ draws to those numbers, so nothing is collected on one machine.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
