@@ -46,8 +46,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: `spark.checkpoint.dir`.
 
-    When the session names none, a local folder is created and registered as
-    the checkpoint directory, which is only suitable for single-machine runs.
+    When the session names none and runs on a local master, a local folder is
+    created and registered as the checkpoint directory; on a cluster the
+    setting is required, since a machine-local folder would split the files
+    across machines.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -55,6 +57,11 @@ def scratch_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: name a folder on shared storage that every "
+            "executor can reach (for example --conf spark.checkpoint.dir=hdfs:///tmp/playlens)"
+        )
     local = tempfile.mkdtemp(prefix="playlens-")
     spark.sparkContext.setCheckpointDir(local)
     return local
