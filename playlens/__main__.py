@@ -4,8 +4,8 @@
     python -m playlens JOB DATA_DIR            # print the first rows
     python -m playlens JOB DATA_DIR OUTPUT     # write the result as Parquet
 
-or, on a cluster, `spark-submit --py-files playlens.zip -m playlens ...` with the
-same arguments.  A job is any public function of the plans modules that takes
+or, on a cluster, `spark-submit --py-files playlens.zip playlens/__main__.py ...`
+with the same arguments.  A job is any public function of the plans modules that takes
 (spark, data_dir) and returns a DataFrame.  OUTPUT must not exist yet.
 """
 
