@@ -53,6 +53,8 @@ def scratch_root(spark: SparkSession) -> str:
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
