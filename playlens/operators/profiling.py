@@ -4,19 +4,20 @@
 aggregation and unpivots the one result row.  Pearson correlations are
 covariances and standard deviations from one more aggregation, so the table
 is scanned once and only partial aggregates are shuffled.  Spearman
-correlations rank every column with `preceding_sums`, which spreads the
-global sort over range partitions instead of one task.
+correlations use Spark ML's rank correlation, whose global sort is range
+partitioned across tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.operators.ordering import preceding_sums
-
 STAT_COLUMNS = ("n", "mean", "stddev", "min_value", "max_value")
 
 
@@ -98,30 +99,38 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stats.selectExpr(f"stack({len(cols) ** 2}, {rows}) AS (col_a, col_b, corr)")
 
 
-def average_ranks(df: DataFrame, cols: Sequence[str], id_col: str = "_row") -> DataFrame:
-    """Replace each column by its rank among the rows, ties sharing the mean rank.
-
-    Values are counted per (column, value); the count of smaller values comes
-    from `preceding_sums`, so the rank is below + (ties + 1) / 2.  The ranks
-    are joined back to the rows and pivoted to one column per input column.
+def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Spearman correlation of every ordered pair of `cols`: Pearson correlation
+    of the columns' ranks, tied values sharing their average rank.
+
+    Ranking is Spark ML's distributed rank correlation (a global sort with
+    tie-averaged ranks, then a Gramian); only the len(cols)^2 matrix reaches
+    the driver.  One small aggregation first finds the row count and the
+    constant columns, whose correlations are null, as they are with fewer
+    than two rows.
     """
     cols = list(cols)
-    with_id = df.select(F.monotonically_increasing_id().alias(id_col), *cols)
-    long = with_id.select(
-        id_col,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in cols])).alias("_cv"),
-    ).select(id_col, "_cv._column", "_cv._value")
-    ties = long.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_ties"))
-    ranked = preceding_sums(ties, ["_value"], ["_ties"], groups=["_column"]).select(
-        "_column", "_value", (F.col("before__ties") + (F.col("_ties") + F.lit(1)) / F.lit(2.0)).alias("_rank")
-    )
-    joined = long.join(ranked, ["_column", "_value"])
-    return joined.groupBy(id_col).pivot("_column", cols).agg(F.first("_rank")).select(*cols)
-
-
-def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Spearman correlation: Pearson correlation of the average-rank columns."""
-    return pearson_matrix(average_ranks(df, cols), cols)
+    spark = df.sparkSession
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    guard = numbers.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[(F.min(c) == F.max(c)).alias(f"_const_{i}") for i, c in enumerate(cols)],
+    ).first()
+    n = guard["_n"]
+    constant = [bool(guard[f"_const_{i}"]) for i in range(len(cols))]
+    matrix = None
+    if n >= 2 and not all(constant):
+        vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(numbers).select("_v")
+        matrix = Correlation.corr(vectors, "_v", "spearman").first()[0].toArray()
+
+    def value(i: int, j: int):
+        if matrix is None or constant[i] or constant[j]:
+            return None
+        v = float(matrix[i][j])
+        return None if math.isnan(v) else (1.0 if i == j else v)
+
+    rows = [(a, b, value(i, j)) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearson") -> DataFrame:

@@ -58,3 +58,12 @@ def test_planted_correlations_leave_the_five_model_features(spark, sf001):
     assert tuple(r.feature for r in rows if r.kept) == MODEL_FEATURES
     assert {r.feature: r.dropped_for for r in rows if not r.kept} == {
         "sd2": "sd1", "sd3": "sd1", "sd4": "sd1", "a3": "sd5", "a4": "sd5"}
+
+
+def test_spearman_null_cases(spark):
+    one = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    assert {r.corr for r in profiling.spearman_matrix(one, ["a", "b"]).collect()} == {None}
+    const = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, c double")
+    got = {(r.col_a, r.col_b): r.corr for r in profiling.spearman_matrix(const, ["a", "c"]).collect()}
+    assert got[("a", "a")] == 1.0
+    assert got[("c", "c")] is None and got[("a", "c")] is None and got[("c", "a")] is None
