@@ -1,22 +1,23 @@
 """Evaluation of scores and predictions.
 
-Confusion tables are one aggregation.  Exact AUROC groups rows by score and
-needs, for each score, the negatives scored lower: `preceding_sums` provides
-that over range partitions, so no single task sorts all scores.  Binned AUROC
-replaces the sort by at most `bins` quantile bins.
+Confusion tables are one aggregation.  Exact AUROC uses Spark ML's
+evaluator without binning, which sorts the distinct scores across tasks.
+Binned AUROC replaces the sort by at most `bins` quantile bins.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.operators.ordering import preceding_sums
 
 
 def _auc_from_counts(counts: DataFrame) -> DataFrame:
-    """counts has _pos, _neg and before__neg per ordered score group."""
+    """AUROC from per-group counts: _pos, _neg and before__neg (negatives in
+    earlier groups), groups in ascending score order; ties within a group
+    count half."""
     pos = F.sum("_pos")
     neg = F.sum("_neg")
     wins = F.sum(F.col("_pos") * (F.col("before__neg") + F.col("_neg") / F.lit(2.0)))
@@ -31,15 +32,27 @@ def _auc_from_counts(counts: DataFrame) -> DataFrame:
 def auroc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row: positives, negatives and the exact AUROC (ties count half).
 
-    Null when either class is absent.  Rows with a null score are ignored.
+    The area comes from Spark ML's evaluator with binning switched off
+    (numBins=0): it groups rows by distinct score, sorts the scores across
+    tasks and integrates the full ROC curve, so tied scores count half.
+    One aggregation supplies the class counts; the area is null when either
+    class is absent.  Rows with a null score are ignored.
     """
-    per_score = (
-        scored.where(F.col(score).isNotNull())
-        .groupBy(F.col(score).cast("double").alias("_score"))
-        .agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
+    valid = scored.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).select(
+        F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label")
+    )
+    counts = valid.agg(
+        F.count_if(F.col("_label") == 1).alias("positives"), F.count_if(F.col("_label") == 0).alias("negatives")
+    ).first()
+    area = None
+    if counts["positives"] > 0 and counts["negatives"] > 0:
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=0
+        )
+        area = float(evaluator.evaluate(valid))
+    return scored.sparkSession.createDataFrame(
+        [(counts["positives"], counts["negatives"], area)], "positives bigint, negatives bigint, auroc double"
     )
-    ranked = preceding_sums(per_score, ["_score"], ["_neg"])
-    return _auc_from_counts(ranked)
 
 
 def auroc_binned(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
