@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from playlens.sources.tables import table_path
 
 # Rows that one call of a batch function gets at most.
 BATCH_ROWS = 512
+MEMBER_BITS = 1 << 26
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,29 @@ def hot_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: s
     return dealt.join(copies, [key, "_part"], how).drop("_part")
 
 
+def likely_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among the keys, and a few others.
+
+    A join that follows then moves little of a wide table.  The keys are hashed to a
+    bitmap of MEMBER_BITS bits, 8 MB for any number of keys.  With many more keys than
+    that holds, more rows pass, and none is ever lost.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MEMBER_BITS))
+    set_bits = keys.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")
+    ).toArrow()
+    bitmap = np.zeros(MEMBER_BITS // 64, dtype=np.int64)
+    bitmap[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
+
+    @F.pandas_udf("boolean")
+    def member(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return rows.where(member(place))
+
+
 def map_batches(df: DataFrame, compute: Callable[..., Sequence], result: str) -> DataFrame:
     """Compute new rows from batches of rows with Python, in Arrow batches.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm.components import components
-from playlens.llm.frames import hot_join, map_batches, read_documents, stored
+from playlens.llm.frames import hot_join, likely_in, map_batches, read_documents, stored
 from playlens.llm.shingles import mix, text_shingles
 
 SHINGLE_WORDS = 5
@@ -151,8 +151,10 @@ def candidate_groups(signatures: DataFrame) -> DataFrame:
 
     `signatures` has a doc_id for each different set, with its keys in a and b.
     """
-    first = stored(_crowded(signatures.select("doc_id", "b", F.explode("a").alias("key")), "key"), "first-keys")
-    tables = first.select("doc_id", "key", F.explode("b").alias("second")).select(
+    first = stored(_crowded(signatures.select("doc_id", F.explode("a").alias("key")), "key"), "first-keys")
+    tables = first.join(signatures.select("doc_id", "b"), "doc_id").select(
+        "doc_id", "key", F.explode("b").alias("second")
+    ).select(
         "doc_id", "key", F.xxhash64("key", "second").alias("table")
     )
     members = stored(_crowded(tables, "table").select("doc_id", "key").distinct(), "shared-keys")
@@ -228,7 +230,8 @@ def _verified(documents: DataFrame, groups: DataFrame, similarity: int) -> DataF
         ]
         return tuple(zip(*rows)) or ((), (), ())
 
-    held = map_batches(documents.join(wanted, "doc_id"), shingle, "group long, doc_id long, shingles binary")
+    likely = likely_in(documents, groups, "doc_id")
+    held = map_batches(likely.join(wanted, "doc_id"), shingle, "group long, doc_id long, shingles binary")
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return held.repartition(parts, "group").sortWithinPartitions("group").mapInArrow(
         _links_in_groups(similarity), "a long, b long"
