@@ -72,10 +72,10 @@ def mismatched_songs(mismatch_lines: DataFrame) -> DataFrame:
 def effective_mismatch_pairs(mismatch_lines: DataFrame, accepted_lines: DataFrame) -> DataFrame:
     """Distinct mismatch (song_id, track_id) pairs not accepted by hand.
 
-    Pairs with an empty song ID are dropped; accepted pairs that were never
-    listed as mismatches have no effect.
+    Truncated lines give pairs with an empty song ID.  Accepted pairs that were
+    never listed as mismatches have no effect.
     """
-    listed = check_pairs(mismatch_lines).select("song_id", "track_id").where(F.col("song_id") != "")
+    listed = check_pairs(mismatch_lines).select("song_id", "track_id")
     accepted = check_pairs(accepted_lines).select("song_id", "track_id")
     return listed.join(accepted, ["song_id", "track_id"], "left_anti").distinct()
 
@@ -122,7 +122,7 @@ def latest_counts(reports: DataFrame) -> DataFrame:
     Ties on logged_at go to the higher count.  Input rows must already have a
     valid bigint play_count and a non-null song_id.  Taking the maximum of
     (logged_at, play_count) is associative and idempotent, so merging the same
-    reports again or in any batch order gives the same table, and the hash
+    reports again or in any batch order gives the same table, and the
     aggregation combines map-side before the shuffle, which keeps a hot
     account's many reports from piling up in one task.
     """

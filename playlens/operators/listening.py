@@ -77,8 +77,11 @@ def top_by(df: DataFrame, by: str, key: str, k: int = 10, descending: bool = Tru
 
 
 def band_histogram(totals: DataFrame, value: str, bin_width: int, counted: str) -> DataFrame:
-    """Rows per band of `value`: band = floor(value / bin_width), low, count."""
-    band = F.floor(F.col(value) / F.lit(bin_width)).cast("bigint")
+    """Rows per band of `value`: band = floor(value / bin_width), low, count.
+
+    Whole-number division keeps the band of very large totals exact; values are not negative.
+    """
+    band = F.expr(f"{value} div {int(bin_width)}")
     return (
         totals.groupBy(band.alias("band"))
         .agg(F.count(F.lit(1)).alias(counted))

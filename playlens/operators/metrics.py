@@ -7,19 +7,20 @@ Binned AUROC replaces the sort by at most `bins` quantile bins.
 
 from __future__ import annotations
 
+from math import isfinite
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _auc_from_counts(counts: DataFrame) -> DataFrame:
     """AUROC from per-group counts: _pos, _neg and before__neg (negatives in
     earlier groups), groups in ascending score order; ties within a group
     count half."""
-    pos = F.sum("_pos")
-    neg = F.sum("_neg")
+    pos = F.coalesce(F.sum("_pos"), F.lit(0))
+    neg = F.coalesce(F.sum("_neg"), F.lit(0))
     wins = F.sum(F.col("_pos") * (F.col("before__neg") + F.col("_neg") / F.lit(2.0)))
     stats = counts.agg(pos.cast("bigint").alias("positives"), neg.cast("bigint").alias("negatives"), wins.alias("_wins"))
     auc = F.when(
@@ -29,6 +30,12 @@ def _auc_from_counts(counts: DataFrame) -> DataFrame:
     return stats.select("positives", "negatives", auc.alias("auroc"))
 
 
+def _score(name: str) -> Column:
+    """The score as a number, with -0.0 as 0.0 so that the two tie."""
+    number = F.col(name).cast("double")
+    return F.when(number == 0, F.lit(0.0)).otherwise(number)
+
+
 def auroc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row: positives, negatives and the exact AUROC (ties count half).
 
@@ -39,7 +46,7 @@ def auroc(scored: DataFrame, score: str = "score", label: str = "label") -> Data
     class is absent.  Rows with a null score are ignored.
     """
     valid = scored.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).select(
-        F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label")
+        _score(score).alias("_score"), F.col(label).cast("double").alias("_label")
     )
     counts = valid.agg(
         F.count_if(F.col("_label") == 1).alias("positives"), F.count_if(F.col("_label") == 0).alias("negatives")
@@ -62,10 +69,10 @@ def auroc_binned(scored: DataFrame, score: str = "score", label: str = "label",
     rows; pairs inside one bin count half.  Only the bin edges (at most
     `bins` numbers) and the per-bin counts are small enough to gather.
     """
-    valid = scored.where(F.col(score).isNotNull()).select(F.col(score).cast("double").alias("_score"), label)
+    valid = scored.where(F.col(score).isNotNull()).select(_score(score).alias("_score"), label)
     qs = [i / bins for i in range(1, bins)]
     edges = valid.agg(F.percentile_approx("_score", qs, 10 * bins)).first()[0] or []
-    splits = [float("-inf"), *sorted({e for e in edges if e == e}), float("inf")]
+    splits = [float("-inf"), *sorted({e for e in edges if isfinite(e)}), float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]
     binned = Bucketizer(splits=splits, inputCol="_score", outputCol="_bin", handleInvalid="keep").transform(valid)
@@ -161,16 +168,20 @@ def per_class_metrics(scored: DataFrame, classes: DataFrame, label: str = "label
     )
 
 
-def rating_error(scored: DataFrame, prediction: str = "prediction", actual: str = "play_count") -> DataFrame:
+def rating_error(
+    scored: DataFrame, prediction: str = "prediction", actual: str = "play_count", rows: str | None = None
+) -> DataFrame:
     """One row: test_rows, scored_rows, dropped_rows and RMSE over scored rows.
 
-    Rows with a null prediction are the ones that could not be scored.
+    Rows with a null prediction are the ones that could not be scored.  `rows`
+    names a column that says how many equal ratings a row stands for.
     """
+    times = F.col(rows) if rows else F.lit(1).cast("bigint")
     has = F.col(prediction).isNotNull()
     diff = F.col(prediction).cast("double") - F.col(actual).cast("double")
     return scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(has).alias("scored_rows"),
-        F.count_if(~has).alias("dropped_rows"),
-        F.sqrt(F.avg(F.when(has, diff * diff))).alias("rmse"),
+        F.coalesce(F.sum(times), F.lit(0)).alias("test_rows"),
+        F.coalesce(F.sum(F.when(has, times)), F.lit(0)).alias("scored_rows"),
+        F.coalesce(F.sum(F.when(~has, times)), F.lit(0)).alias("dropped_rows"),
+        F.sqrt(F.sum(F.when(has, times * diff * diff)) / F.sum(F.when(has, times))).alias("rmse"),
     )

@@ -78,6 +78,8 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cols = list(cols)
     x = [f"CAST({_quote(c)} AS DOUBLE)" for c in cols]
     aggs = [f"stddev_samp({x[i]}) AS _sd_{i}" for i in range(len(cols))]
+    # Rounding can leave a constant column a tiny deviation, so its range decides.
+    aggs += [f"min({x[i]}) < max({x[i]}) AS _varies_{i}" for i in range(len(cols))]
     aggs += [
         f"covar_samp({x[i]}, {x[j]}) AS _cov_{i}_{j}"
         for i in range(len(cols))
@@ -86,7 +88,7 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     stats = df.agg(*[F.expr(a) for a in aggs])
 
     def corr(i: int, j: int) -> str:
-        usable = f"(_sd_{i} > 0 AND _sd_{j} > 0)"
+        usable = f"(_varies_{i} AND _varies_{j} AND _sd_{i} > 0 AND _sd_{j} > 0)"
         if i == j:
             return f"CASE WHEN {usable} THEN CAST(1.0 AS DOUBLE) END"
         return f"CASE WHEN {usable} THEN _cov_{min(i, j)}_{max(i, j)} / (_sd_{i} * _sd_{j}) END"

@@ -81,13 +81,9 @@ class Recommender:
 
     def score(self, ratings: DataFrame) -> DataFrame:
         """Ratings with `prediction`, null when the user or song is unknown."""
-        encoded = self.encode(ratings)
-        known = encoded.where(F.col("user_index").isNotNull() & F.col("song_index").isNotNull())
-        unknown = encoded.where(F.col("user_index").isNull() | F.col("song_index").isNull())
-        scored = self.model.transform(known).withColumn(
+        return self.model.transform(self.encode(ratings)).withColumn(
             "prediction", F.when(~F.isnan("prediction"), F.col("prediction").cast("double"))
         )
-        return scored.unionByName(unknown.withColumn("prediction", F.lit(None).cast("double")))
 
 
 def fit_recommender(
@@ -105,10 +101,12 @@ def fit_recommender(
     parallelism; by default it follows the cluster's default parallelism
     rather than ALS's fixed 10.
     """
+    # The ratings are read, parsed and filtered once for both ID maps and the fit.
     # The ID maps are used by the fit, recommendations, factors and scoring;
     # checkpointing them (to spark.checkpoint.dir) computes each map once and
     # keeps its lineage short.
     scratch_root(train.sparkSession)
+    train = train.select("user_id", "song_id", "play_count").checkpoint()
     users = dense_index(train, "user_id", "user_index").withColumn("user_index", F.col("user_index").cast("int")).checkpoint()
     songs = dense_index(train, "song_id", "song_index").withColumn("song_index", F.col("song_index").cast("int")).checkpoint()
     encoded = train.join(users, "user_id").join(songs, "song_id").select(

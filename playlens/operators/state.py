@@ -100,7 +100,8 @@ class KeyedStateTable:
         """The next version's rows, its number and its bucket count (not yet written)."""
         buckets = self.buckets()
         version = self.latest_version()
-        updates = _latest(reports.select(*TRIPLET_COLUMNS).repartition(buckets, *KEYS), "_new")
+        # The reports of a pair are combined inside each task before any move.
+        updates = _latest(reports.select(*TRIPLET_COLUMNS), "_new").repartition(buckets, *KEYS)
         if version is None:
             merged = updates.select(*KEYS, F.col("_new.play_count").alias("play_count"), F.col("_new.logged_at").alias("logged_at"))
             target = 1

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 from playlens.functions.text import bare_track_id, strip_spaces
 from playlens.operators import labels, profiling
 from playlens.operators.tables import distinct_values, label_counts
-from playlens.plans.common import BARE_TRACK_SQL, LABELLED_SQL, report
+from playlens.plans.common import BARE_TRACK_SQL, LABELLED_SQL
 from playlens.session import new_scratch_dir
 from playlens.sources.attributes import (
     NUMERIC_WORDS,
@@ -101,11 +101,11 @@ STYLE_COUNTS_SQL = "SELECT style, count(*) AS tracks FROM style_labels GROUP BY
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share of each value of the Electronic label."""
-    return report(profiling.label_balance(_labelled(spark, data_dir)).select("label", "rows", "share"))
+    return profiling.label_balance(_labelled(spark, data_dir)).select("label", "rows", "share")
 
 
 CLASS_BALANCE_SQL = f"""
-SELECT label, count(*) AS rows, round(count(*) / sum(count(*)) OVER (), 6) AS share
+SELECT label, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
 FROM ({LABELLED_SQL}) GROUP BY label
 """
 
@@ -116,7 +116,7 @@ def _finite_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moments_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of method-of-moments numbers."""
-    return report(profiling.pearson_matrix(_finite_moments(spark, data_dir), labels.MOMENT_COLUMNS))
+    return profiling.pearson_matrix(_finite_moments(spark, data_dir), labels.MOMENT_COLUMNS)
 
 
 _FINITE_MOMENTS_SQL = "SELECT * FROM moments_features WHERE " + " AND ".join(
@@ -132,13 +132,13 @@ _PAIRS_SQL = " UNION ALL ".join(
 )
 MOMENTS_CORRELATION_SQL = f"""
 WITH finite AS ({_FINITE_MOMENTS_SQL})
-SELECT col_a, col_b, round(CAST(corr AS DOUBLE), 6) AS corr FROM ({_PAIRS_SQL})
+SELECT col_a, col_b, CAST(corr AS DOUBLE) AS corr FROM ({_PAIRS_SQL})
 """
 
 
 def moments_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman rank correlation of every pair of method-of-moments numbers."""
-    return report(profiling.spearman_matrix(_finite_moments(spark, data_dir), labels.MOMENT_COLUMNS))
+    return profiling.spearman_matrix(_finite_moments(spark, data_dir), labels.MOMENT_COLUMNS)
 
 
 _RANKED_SQL = ", ".join(
@@ -147,7 +147,7 @@ _RANKED_SQL = ", ".join(
 )
 MOMENTS_SPEARMAN_SQL = f"""
 WITH finite AS (SELECT {_RANKED_SQL} FROM ({_FINITE_MOMENTS_SQL}))
-SELECT col_a, col_b, round(CAST(corr AS DOUBLE), 6) AS corr FROM ({_PAIRS_SQL})
+SELECT col_a, col_b, CAST(corr AS DOUBLE) AS corr FROM ({_PAIRS_SQL})
 """
 
 
@@ -199,15 +199,15 @@ def describe_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(usable).alias("min_value"),
         F.max(usable).alias("max_value"),
     )
-    return report(stats)
+    return stats
 
 
 DESCRIBE_FEATURE_VECTORS_SQL = """
 WITH v AS (SELECT feature_set, generate_subscripts(feature_values, 1) AS position,
                   CAST(unnest(feature_values) AS DOUBLE) AS value FROM feature_vectors),
 u AS (SELECT feature_set, position, CASE WHEN NOT isnan(value) THEN value END AS value FROM v)
-SELECT feature_set, CAST(position AS INTEGER) AS position, count(value) AS n, round(avg(value), 6) AS mean,
-       round(stddev_samp(value), 6) AS stddev, round(min(value), 6) AS min_value, round(max(value), 6) AS max_value
+SELECT feature_set, CAST(position AS INTEGER) AS position, count(value) AS n, avg(value) AS mean,
+       stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value
 FROM u GROUP BY 1, 2
 """
 
@@ -343,12 +343,12 @@ def audio_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of every numeric moments column."""
     typed, fields = typed_moments(spark, data_dir)
     numeric = [(f.metadata["line_no"], f.name) for f in fields if isinstance(f.dataType, DoubleType)]
-    return report(profiling.describe_columns(typed, [n for _, n in numeric], [p for p, _ in numeric]))
+    return profiling.describe_columns(typed, [n for _, n in numeric], [p for p, _ in numeric])
 
 
 AUDIO_FEATURE_PROFILE_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS feature, {i} AS position, count({c}) AS n, round(avg({c}), 6) AS mean, "
-    f"round(stddev_samp({c}), 6) AS stddev, round(min({c}), 6) AS min_value, round(max({c}), 6) AS max_value "
+    f"SELECT '{c}' AS feature, {i} AS position, count({c}) AS n, avg({c}) AS mean, "
+    f"stddev_samp({c}) AS stddev, min({c}) AS min_value, max({c}) AS max_value "
     "FROM moments_features"
     for i, c in enumerate(labels.MOMENT_COLUMNS, start=1)
 )
@@ -393,8 +393,8 @@ SELECT l.track_id, l.genre, i.genre_index FROM ({LABELLED_SQL}) l JOIN ({_GENRE_
 
 
 def assembled(df: DataFrame, cols=labels.MODEL_FEATURES, out: str = "features") -> DataFrame:
-    """Pack `cols` into one unscaled ML vector column."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
+    """Pack `cols` into one unscaled ML vector column; NaN values stay."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(df)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

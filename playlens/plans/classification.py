@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from playlens.operators import classification, labels, metrics
 from playlens.operators.sampling import split
 from playlens.operators.tables import cast_columns, drop_columns
-from playlens.plans.common import report
 from playlens.sources.tables import Tables
 
 FEATURES = labels.MODEL_FEATURES
@@ -91,7 +90,7 @@ def electronic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             scored.unpersist()
     schema = ("train_rows bigint, test_rows bigint, test_positives bigint, auroc double, "
               "accuracy double, precision double, recall double")
-    return report(spark.createDataFrame([row], schema))
+    return spark.createDataFrame([row], schema)
 
 
 def electronic_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def electronic_classifier_comparison(spark: SparkSession, data_dir: str) -> Data
     finally:
         train.unpersist()
     schema = "model string, test_rows bigint, auroc double, accuracy double, weighted_precision double, weighted_recall double"
-    return report(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, schema)
 
 
 def genre_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -165,10 +164,10 @@ def genre_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         scored.unpersist()
     schema = "classes bigint, train_rows bigint, test_rows bigint, accuracy double, weighted_precision double, weighted_recall double"
-    return report(spark.createDataFrame([row], schema))
+    return spark.createDataFrame([row], schema)
 
 
 def genre_one_vs_rest_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, precision and recall per genre of the one-vs-rest classifier."""
     _, scored, classes = _genre_predictions(spark, data_dir)
-    return report(metrics.per_class_metrics(scored, classes, label="class"))
+    return metrics.per_class_metrics(scored, classes, label="class")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import cleaning
-from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL, TRACK_CUT_SQL, report
+from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL, TRACK_CUT_SQL
 from playlens.session import new_scratch_dir
 from playlens.sources.tables import Tables
 from playlens.sources.text import read_delimited, write_delimited
@@ -72,7 +72,6 @@ def remove_mismatches_except_accepted(spark: SparkSession, data_dir: str) -> Dat
 
 EFFECTIVE_PAIRS_SQL = f"""
 SELECT DISTINCT {SONG_CUT_SQL} AS song_id, {TRACK_CUT_SQL} AS track_id FROM sid_mismatches
-WHERE {SONG_CUT_SQL} <> ''
 EXCEPT
 SELECT {SONG_CUT_SQL} AS song_id, {TRACK_CUT_SQL} AS track_id FROM sid_accepted
 """
@@ -85,12 +84,12 @@ WHERE NOT EXISTS (SELECT 1 FROM excluded e WHERE e.song_id = t.song_id)
 
 
 def effective_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mismatch pairs that are not accepted by hand."""
+    """Mismatch pairs with a song ID that are not accepted by hand."""
     t = Tables(spark, data_dir)
-    return cleaning.effective_mismatch_pairs(t.mismatches, t.accepted)
+    return cleaning.effective_mismatch_pairs(t.mismatches, t.accepted).where(F.col("song_id") != "")
 
 
-EFFECTIVE_MISMATCHES_SQL = EFFECTIVE_PAIRS_SQL
+EFFECTIVE_MISMATCHES_SQL = f"SELECT * FROM ({EFFECTIVE_PAIRS_SQL}) WHERE song_id <> ''"
 
 
 def dedupe_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +156,7 @@ def mismatch_removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(removed, F.col("song_id"))).alias("songs_removed"),
     )
     share = F.lit(1.0) - F.try_divide(F.col("rows_after").cast("double"), F.col("rows_before").cast("double"))
-    return report(summary.withColumn("removed_share", share))
+    return summary.withColumn("removed_share", share)
 
 
 MISMATCH_REMOVAL_SUMMARY_SQL = f"""
@@ -170,7 +169,7 @@ SELECT count(*) AS rows_before,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS plays_before,
        CAST(coalesce(sum(n) FILTER (WHERE NOT removed), 0) AS BIGINT) AS plays_after,
        count(DISTINCT song_id) FILTER (WHERE removed) AS songs_removed,
-       round(1 - CAST(count(*) FILTER (WHERE NOT removed) AS DOUBLE) / nullif(count(*), 0), 6) AS removed_share
+       1 - CAST(count(*) FILTER (WHERE NOT removed) AS DOUBLE) / nullif(count(*), 0) AS removed_share
 FROM f
 """
 

@@ -1,26 +1,7 @@
-"""Helpers shared by the jobs, and SQL fragments shared by reference queries."""
+"""SQL fragments shared by the reference queries of the jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
-
-# Reports give floating-point statistics rounded to this many decimal places.
-REPORT_DIGITS = 6
-
-
-def report(df: DataFrame, digits: int = REPORT_DIGITS) -> DataFrame:
-    """Round every floating-point column of a report to `digits` places."""
-    cols = [
-        F.round(F.col(f.name), digits).alias(f.name)
-        if isinstance(f.dataType, (DoubleType, FloatType))
-        else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)
-
-
 # DuckDB fragments of the reference queries.
 # The play count as a number: 1-18 ASCII digits after stripping spaces and tabs.
 COUNT_SQL = (

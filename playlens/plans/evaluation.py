@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import labels, metrics
-from playlens.plans.common import COUNT_SQL, LABELLED_SQL, SONG_CUT_SQL, report, unit_hash_sql
+from playlens.plans.common import COUNT_SQL, LABELLED_SQL, SONG_CUT_SQL, unit_hash_sql
 from playlens.plans.recommendation import ratings_with_split
 from playlens.sources.tables import Tables
 
@@ -35,7 +35,7 @@ SELECT track_id, label, a1 AS score, CAST(a1 > 0.17 AS INTEGER) AS prediction FR
 
 def auroc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUROC of the stand-in score against the Electronic label."""
-    return report(metrics.auroc(stand_in_scores(spark, data_dir)))
+    return metrics.auroc(stand_in_scores(spark, data_dir))
 
 
 AUROC_EXACT_SQL = f"""
@@ -44,14 +44,14 @@ WITH g AS (SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILT
 r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
 SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
-            THEN round(CAST(sum(pos * (below + neg / 2.0)) AS DOUBLE) / (CAST(sum(pos) AS DOUBLE) * sum(neg)), 6) END AS auroc
+            THEN CAST(sum(pos * (below + neg / 2.0)) AS DOUBLE) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auroc
 FROM r
 """
 
 
 def auroc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUROC of the stand-in score over at most 1000 quantile bins."""
-    return report(metrics.auroc_binned(stand_in_scores(spark, data_dir)))
+    return metrics.auroc_binned(stand_in_scores(spark, data_dir))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,21 +68,21 @@ FROM ({_SCORED_SQL})
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and accuracy of the stand-in predictions."""
-    return report(metrics.binary_metrics(stand_in_scores(spark, data_dir)))
+    return metrics.binary_metrics(stand_in_scores(spark, data_dir))
 
 
 BINARY_METRICS_SQL = f"""
 WITH c AS ({CONFUSION_COUNTS_SQL})
-SELECT round(CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END, 6) AS precision,
-       round(CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END, 6) AS recall,
-       round(CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn) / (tp + tn + fp + fn) END, 6) AS accuracy
+SELECT CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+       CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn) / (tp + tn + fp + fn) END AS accuracy
 FROM c
 """
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and class-weighted precision and recall of the stand-in predictions."""
-    return report(metrics.weighted_metrics(stand_in_scores(spark, data_dir)))
+    return metrics.weighted_metrics(stand_in_scores(spark, data_dir))
 
 
 _CLASS_TABLE_SQL = """
@@ -96,9 +96,9 @@ FROM truth FULL JOIN pred ON truth.c = pred.c
 WEIGHTED_METRICS_SQL = f"""
 WITH scored AS (SELECT label AS y, prediction AS p FROM ({_SCORED_SQL})),
 t AS ({_CLASS_TABLE_SQL})
-SELECT round(sum(correct) / sum(n), 6) AS accuracy,
-       round(sum(n * coalesce(correct / nullif(predicted, 0), 0)) / sum(n), 6) AS weighted_precision,
-       round(sum(correct) / sum(n), 6) AS weighted_recall
+SELECT sum(correct) / sum(n) AS accuracy,
+       sum(n * coalesce(correct / nullif(predicted, 0), 0)) / sum(n) AS weighted_precision,
+       sum(correct) / sum(n) AS weighted_recall
 FROM t
 """
 
@@ -118,7 +118,7 @@ def per_class_stand_in(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, precision and recall per genre of the stand-in multiclass predictions."""
     scored, classes = per_class_stand_in(spark, data_dir)
-    return report(metrics.per_class_metrics(scored, classes, label="class"))
+    return metrics.per_class_metrics(scored, classes, label="class")
 
 
 PER_CLASS_METRICS_SQL = f"""
@@ -127,7 +127,7 @@ idx AS (SELECT genre, CAST(row_number() OVER (ORDER BY count(*) DESC, genre) - 1
 scored AS (SELECT i.class AS y, CASE WHEN r.a2 < 10 THEN 0 ELSE i.class END AS p FROM rows r JOIN idx i ON r.genre = i.genre),
 t AS ({_CLASS_TABLE_SQL})
 SELECT idx.class, idx.genre, CAST(coalesce(t.n, 0) AS BIGINT) AS support, CAST(coalesce(t.predicted, 0) AS BIGINT) AS predicted,
-       round(t.correct / nullif(t.predicted, 0), 6) AS precision, round(t.correct / nullif(t.n, 0), 6) AS recall
+       t.correct / nullif(t.predicted, 0) AS precision, t.correct / nullif(t.n, 0) AS recall
 FROM idx LEFT JOIN t ON idx.class = t.c
 """
 
@@ -138,8 +138,9 @@ def rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     train = ratings.where(F.col("split") == "train")
     test = ratings.where(F.col("split") == "test")
     means = train.groupBy("user_id").agg(F.avg("play_count").alias("prediction"))
-    scored = test.join(means, "user_id", "left")
-    return report(metrics.rating_error(scored))
+    # Equal ratings of a user are counted first, so a busy account brings few rows to the join.
+    counted = test.groupBy("user_id", "play_count").agg(F.count(F.lit(1)).alias("ratings"))
+    return metrics.rating_error(counted.join(means, "user_id", "left"), rows="ratings")
 
 
 RATING_ERROR_SQL = f"""
@@ -151,6 +152,6 @@ r AS (SELECT user_id, play_count,
 means AS (SELECT user_id, avg(play_count) AS prediction FROM r WHERE split = 'train' GROUP BY user_id),
 t AS (SELECT r.play_count, means.prediction FROM r LEFT JOIN means ON r.user_id = means.user_id WHERE r.split = 'test')
 SELECT count(*) AS test_rows, count(prediction) AS scored_rows, count(*) - count(prediction) AS dropped_rows,
-       round(sqrt(avg((prediction - play_count) * (prediction - play_count))), 6) AS rmse
+       sqrt(avg((prediction - play_count) * (prediction - play_count))) AS rmse
 FROM t
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import metrics, recommendation
-from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL, report, unit_hash_sql
+from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL, unit_hash_sql
 from playlens.sources.tables import Tables
 
 RATING_SEED = "12345"
@@ -57,4 +57,4 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of ALS predictions on test ratings, counting those it cannot score."""
     model, test = fitted(spark, data_dir)
-    return report(metrics.rating_error(model.score(test)))
+    return metrics.rating_error(model.score(test))

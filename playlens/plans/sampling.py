@@ -47,9 +47,12 @@ SELECT * FROM ({_LABELLED_COLUMNS_SQL}) WHERE label IN (0, 1) AND {unit_hash_sql
 """
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled rows marked 'train' or 'test' (75/25 by track hash, seed 5)."""
-    return sampling.with_split(labelled_tracks(spark, data_dir), F.col("track_id"), SPLIT_SEED, TRAIN_SHARE)
+def train_test_split(
+    spark: SparkSession, data_dir: str, weights: tuple[float, float] = (TRAIN_SHARE, 1 - TRAIN_SHARE), seed: str = SPLIT_SEED
+) -> DataFrame:
+    """Labelled rows marked 'train' or 'test' by track hash: 75/25 with seed 5 unless asked otherwise."""
+    share = weights[0] / sum(weights)
+    return sampling.with_split(labelled_tracks(spark, data_dir), F.col("track_id"), str(seed), share)
 
 
 TRAIN_TEST_SPLIT_SQL = f"""

@@ -2,13 +2,15 @@
 
 Each run keeps its outputs and checkpoints in a fresh folder under the
 scratch root; pointing the same functions in playlens.streaming.triplets at a
-folder that keeps receiving files turns them into continuous jobs.
+folder that keeps receiving files turns them into continuous jobs.  `max_files`
+limits the files of one micro-batch, so a backlog is read in steps.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.operators.state import KeyedStateTable
 from playlens.plans.common import COUNT_SQL
 from playlens.session import new_scratch_dir
 from playlens.sources.tables import Tables
@@ -23,48 +25,47 @@ def run_clean_stream(spark: SparkSession, data_dir: str, base: str, max_files_pe
         query.awaitTermination()
 
 
-def stream_clean_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_triplets(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Clean the report stream into an appended table; return that table."""
     base = new_scratch_dir(spark, "stream_clean_triplets")
-    run_clean_stream(spark, data_dir, base)
+    run_clean_stream(spark, data_dir, base, max_files)
     return spark.read.parquet(f"{base}/clean")
 
 
-def stream_song_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_song_play_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running plays and rows per song from the report stream."""
     base = new_scratch_dir(spark, "stream_song_play_totals")
     log = BatchLog(spark, f"{base}/updates")
-    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"))
+    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"), max_files)
     triplets.song_totals_stream(reports, log, f"{base}/checkpoint").awaitTermination()
     return triplets.current_rows(log, triplets.SONG_TOTALS_SCHEMA, ["song_id"])
 
 
-def stream_user_play_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_play_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running plays, rows and distinct songs per user from the report stream."""
     base = new_scratch_dir(spark, "stream_user_play_totals")
     log = BatchLog(spark, f"{base}/updates")
-    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"))
+    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"), max_files)
     triplets.pair_totals_stream(reports, log, f"{base}/checkpoint").awaitTermination()
     pairs = triplets.current_rows(log, triplets.PAIR_TOTALS_SCHEMA, ["user_id", "song_id"])
     return triplets.user_totals_from_pairs(pairs)
 
 
-def stream_daily_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_song_plays(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running plays and rows per song and UTC day from the report stream."""
     base = new_scratch_dir(spark, "stream_daily_song_plays")
     log = BatchLog(spark, f"{base}/updates")
-    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"))
+    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"), max_files)
     triplets.daily_song_totals_stream(reports, log, f"{base}/checkpoint").awaitTermination()
     return triplets.current_rows(log, triplets.DAILY_TOTALS_SCHEMA, ["song_id", "day"])
 
 
-def stream_upsert_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_play_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Apply the report stream to the current-state table of latest counts."""
     base = new_scratch_dir(spark, "stream_upsert_play_counts")
-    log = BatchLog(spark, f"{base}/updates")
-    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"))
-    triplets.latest_counts_stream(reports, log, f"{base}/checkpoint").awaitTermination()
-    return triplets.current_rows(log, triplets.LATEST_SCHEMA, ["user_id", "song_id"])
+    reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"), max_files)
+    triplets.latest_counts_stream(reports, f"{base}/state", f"{base}/checkpoint").awaitTermination()
+    return KeyedStateTable(spark, f"{base}/state").read()
 
 
 STREAM_SONG_PLAY_TOTALS_SQL = f"""

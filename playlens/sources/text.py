@@ -19,6 +19,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+# ISO 8601 with microseconds and the offset from UTC.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
     """Headerless CSV or TSV under a declared schema (no inference scan)."""
     return spark.read.options(**_READ).schema(schema).csv(path, sep=sep, header=False)
@@ -42,6 +46,6 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
     """Write a headerless delimited folder; by default fail if `path` exists.
 
     Nulls are written as empty fields and empty strings as "" so both read
-    back as they were.
+    back as they were.  Timestamps keep their microseconds.
     """
-    df.write.mode(mode).options(**_VERBATIM).csv(path, sep=sep, header=False)
+    df.write.mode(mode).options(**_VERBATIM, timestampFormat=TIMESTAMPS).csv(path, sep=sep, header=False)

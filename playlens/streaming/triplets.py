@@ -6,7 +6,9 @@ dropped; every job is restartable from its checkpoint.
 
 * Cleaning appends to two file sinks (clean plays and quarantine), which are
   exactly-once through their own commit logs.
-* Totals and upserts keep their aggregation state in Spark's checkpointed
+* Upserts merge each micro-batch into the current-state table.  The merge gives
+  the same table however often a batch is repeated, so no stream state is kept.
+* Totals keep their aggregation state in Spark's checkpointed
   state store and write each micro-batch's updated keys to a BatchLog; the
   current table is, per key, the row of the latest batch.
 """
@@ -22,10 +24,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playlens.operators import cleaning
+from playlens.operators.state import KeyedStateTable
 from playlens.schemas import schema
+from playlens.session import RECOMMENDED_CONF
 from playlens.sources.tables import INPUT_SCHEMAS
 from playlens.streaming.batchlog import BatchLog
 
+# Batches after which a log of updates gets a snapshot.
+COMPACT_EVERY = 20
+STATE_STORE_CONF = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+)
+
 
 def report_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of the reports stored at `path`.
@@ -78,11 +89,18 @@ def start_clean_stream(
     return queries
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of streams started from now on in RocksDB, outside executor memory."""
+    for name in STATE_STORE_CONF:
+        spark.conf.set(name, RECOMMENDED_CONF[name])
+
+
 def start_totals_stream(
     reports: DataFrame,
     keys: Sequence[str | Column],
     aggregations: Sequence[Column],
     log: BatchLog,
+    schema: StructType,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str | None = None,
@@ -91,11 +109,17 @@ def start_totals_stream(
 
     Each micro-batch emits only the keys it changed (update mode), tagged
     with the batch id, so the log grows with the changes, not the table.
+    Every COMPACT_EVERY batches the log gets a snapshot, so readers never
+    go through more batches than that.
     """
+    keep_state_on_disk(reports.sparkSession)
     agg = reports.groupBy(*keys).agg(*aggregations)
+    names = schema.fieldNames()[: len(keys)]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact_log(log, schema, names)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
@@ -135,7 +159,6 @@ def valid_reports(reports: DataFrame) -> DataFrame:
 
 SONG_TOTALS_SCHEMA = schema("song_id string, plays bigint, rows bigint")
 PAIR_TOTALS_SCHEMA = schema("user_id string, song_id string, plays bigint, rows bigint")
-LATEST_SCHEMA = schema("user_id string, song_id string, play_count bigint, logged_at timestamp")
 
 
 def song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
@@ -143,7 +166,7 @@ def song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, *
     return start_totals_stream(
         plays, ["song_id"],
         [F.sum("play_count").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("rows")],
-        log, checkpoint_dir, **trigger,
+        log, SONG_TOTALS_SCHEMA, checkpoint_dir, **trigger,
     )
 
 
@@ -161,7 +184,7 @@ def daily_song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir:
     return start_totals_stream(
         plays, ["song_id", utc_day().alias("day")],
         [F.sum("play_count").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("rows")],
-        log, checkpoint_dir, **trigger,
+        log, DAILY_TOTALS_SCHEMA, checkpoint_dir, **trigger,
     )
 
 
@@ -171,7 +194,7 @@ def pair_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, *
     return start_totals_stream(
         valid_reports(reports), ["user_id", "song_id"],
         [F.sum("play_count").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("rows")],
-        log, checkpoint_dir, **trigger,
+        log, PAIR_TOTALS_SCHEMA, checkpoint_dir, **trigger,
     )
 
 
@@ -183,16 +206,22 @@ def user_totals_from_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def latest_counts_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
-    """Per (user, song), the report with the latest logged_at (ties: higher count)."""
-    eligible = cleaning.upsert_reports(reports)
-    latest = F.max(F.struct(F.col("logged_at"), F.col("play_count"))).alias("_latest")
-    agg = eligible.groupBy("user_id", "song_id").agg(latest).select(
-        "user_id", "song_id", F.col("_latest.play_count").alias("play_count"), F.col("_latest.logged_at").alias("logged_at")
-    )
+def latest_counts_stream(
+    reports: DataFrame,
+    root: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    buckets: int | None = None,
+) -> StreamingQuery:
+    """Merge each micro-batch into the current-state table at `root`.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+    The table holds, per (user, song), the report with the latest logged_at
+    (ties: higher count).
+    """
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, trigger.get("available_now", True), trigger.get("interval")).start()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        KeyedStateTable(batch.sparkSession, root, buckets).merge(batch)
+
+    writer = cleaning.upsert_reports(reports).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, interval).start()

@@ -43,4 +43,6 @@ def test_state_merge_moves_only_the_new_reports(spark, sf001, workdir):
     plan = physical(merged)
     assert (version, buckets) == (2, 16)
     assert "Bucketed: true" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    # The state is not moved, and the new reports of a pair are combined before their first move.
+    assert "Exchange" not in plan[plan.index("Join"):plan.index("playlens_state_")]
+    assert "partial_max" in plan[plan.rindex("Exchange hashpartitioning"):]

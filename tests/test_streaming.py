@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import cleaning, listening
 from playlens.plans import cleaning as cleaning_jobs
+from playlens.operators.state import KeyedStateTable
 from playlens.sources.tables import Tables
 from playlens.streaming import triplets as streams
 from playlens.streaming.batchlog import BatchLog
@@ -74,7 +75,6 @@ def test_totals_and_upsert_streams_survive_restart(spark, sf0001, workdir):
     arrive(files, arrivals, 0, 1)
     song_log = BatchLog(spark, f"{workdir}/songs")
     pair_log = BatchLog(spark, f"{workdir}/pairs")
-    latest_log = BatchLog(spark, f"{workdir}/latest")
 
     def run(available_now):
         reports = streams.report_stream(spark, arrivals, max_files_per_trigger=1)
@@ -82,7 +82,7 @@ def test_totals_and_upsert_streams_survive_restart(spark, sf0001, workdir):
         return [
             streams.song_totals_stream(reports, song_log, f"{workdir}/cp_songs", **trigger),
             streams.pair_totals_stream(reports, pair_log, f"{workdir}/cp_pairs", **trigger),
-            streams.latest_counts_stream(reports, latest_log, f"{workdir}/cp_latest", **trigger),
+            streams.latest_counts_stream(reports, f"{workdir}/latest", f"{workdir}/cp_latest", **trigger),
         ]
 
     for q in run(False):
@@ -102,7 +102,7 @@ def test_totals_and_upsert_streams_survive_restart(spark, sf0001, workdir):
         F.sum("play_count").alias("plays"), F.count(F.lit(1)).alias("rows"), F.count_distinct("song_id").alias("songs"))
     assert rows(streams.user_totals_from_pairs(pairs)) == rows(want_users)
 
-    latest = streams.current_rows(latest_log, streams.LATEST_SCHEMA, ["user_id", "song_id"])
+    latest = KeyedStateTable(spark, f"{workdir}/latest").read()
     assert rows(latest) == rows(cleaning.latest_counts(cleaning.upsert_reports(Tables(spark, sf0001).triplets)))
 
 
@@ -127,3 +127,24 @@ def test_compacted_log_reads_the_same(spark, workdir):
     log.write(spark.createDataFrame(rows_by_batch[2], schema).withColumn("_batch", F.lit(2).cast("bigint")), 2)
     assert rows(streams.current_rows(log, schema, ["song_id"])) == [("a", 5, 2), ("b", 2, 1), ("c", 1, 1)]
     assert len(log.committed()) == 2
+
+
+def test_long_streams_snapshot_their_log(spark, sf0001, workdir, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    files, arrivals = split_into_files(spark, sf0001, workdir)
+    arrive(files, arrivals, 0, len(files))
+    log = BatchLog(spark, f"{workdir}/songs")
+    reports = streams.report_stream(spark, arrivals, max_files_per_trigger=1)
+    streams.song_totals_stream(reports, log, f"{workdir}/cp").awaitTermination()
+    assert log.committed_attempts("snapshot")
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    got = streams.current_rows(log, streams.SONG_TOTALS_SCHEMA, ["song_id"])
+    assert rows(got) == rows(listening.song_totals(cleaning.valid_plays(Tables(spark, sf0001).triplets)))
+
+
+def test_repeated_upsert_batch_changes_nothing(spark, sf0001, workdir):
+    reports = cleaning.upsert_reports(Tables(spark, sf0001).triplets)
+    table = KeyedStateTable(spark, f"{workdir}/state")
+    table.merge(reports)
+    table.merge(reports.limit(50))
+    assert rows(table.read()) == rows(cleaning.latest_counts(reports))
