@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +66,24 @@ def likely_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     bitmap[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
     shared = rows.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
-    @F.pandas_udf("boolean")
-    def member(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+    def member(places: pa.Array) -> np.ndarray:
+        at = places.to_numpy(zero_copy_only=False)
+        return (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
-    return rows.where(member(place))
+    return filter_batches(rows.withColumn("_place", place), member, "_place").drop("_place")
+
+
+def filter_batches(df: DataFrame, test: Callable[[pa.Array], Sequence], column: str) -> DataFrame:
+    """The rows for which `test` holds, given the values of one column in batches."""
+    place = df.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
+                yield part.filter(pa.array(test(part.column(place)), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
 
 
 def map_batches(df: DataFrame, compute: Callable[..., Sequence], result: str) -> DataFrame:

@@ -14,10 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm.frames import map_batches, read_documents
+from playlens.llm.frames import filter_batches, map_batches, read_documents
 
 UNKNOWN = "und"
 BUCKETS = 1 << 18
@@ -228,8 +229,7 @@ def drop_unknown_languages(documents: DataFrame, least_score: float = 0.5) -> Da
     model = fit_languages(documents)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("boolean")
-    def clear(texts):
-        return texts.map(lambda text: shared.value.label(text)[1] >= least_score).astype(bool)
+    def clear(texts: pa.Array) -> list[bool]:
+        return [shared.value.label(text)[1] >= least_score for text in texts.to_pylist()]
 
-    return documents.where(clear(F.coalesce("text", F.lit(""))))
+    return filter_batches(documents, clear, "text")

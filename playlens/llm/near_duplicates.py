@@ -230,7 +230,7 @@ def _verified(documents: DataFrame, groups: DataFrame, similarity: int) -> DataF
         ]
         return tuple(zip(*rows)) or ((), (), ())
 
-    likely = likely_in(documents, groups, "doc_id")
+    likely = stored(likely_in(documents, groups, "doc_id"), "likely-duplicates")
     held = map_batches(likely.join(wanted, "doc_id"), shingle, "group long, doc_id long, shingles binary")
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return held.repartition(parts, "group").sortWithinPartitions("group").mapInArrow(
