@@ -12,7 +12,9 @@ A document is good if it is labelled as of good quality and as not toxic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -36,6 +38,13 @@ SMOOTHING = 0.5
 BINS = 200
 # Sources and languages are told apart by a hash with this many values.
 NAMES = 4096
+STYLES, STYLE_STEPS = 7, 11
+SIZES = 64
+
+# Features are numbered from 0 in each view: telling words, then steps of style; and
+# sources, then languages, then sizes.
+TEXT_FEATURES = TELLING_WORDS + STYLES * STYLE_STEPS
+METADATA_FEATURES = 2 * NAMES + SIZES
 
 _WORD = np.zeros(256, dtype=bool)
 _WORD[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -75,38 +84,43 @@ def telling_words(labelled: DataFrame) -> np.ndarray:
     return np.sort(np.array([row["word"] for row in best.collect()], dtype=np.int64).view(np.uint64))
 
 
-def _style(text: str | None) -> list[str]:
-    """Coarse steps of the rule statistics that show the style of a text."""
+def _style(text: str | None) -> list[int]:
+    """Coarse steps of the rule statistics that show the style of a text, as features."""
     words, chars, symbols, dup_lines, repeats, distinct, upper, _, marks, lines = rule_counts(text)
-    ratios = {
-        "length": chars / max(words, 1) / 12, "symbols": symbols / max(words, 1), "lines": dup_lines / max(lines, 1),
-        "repeats": repeats / max(words, 1), "distinct": distinct / max(words, 1), "upper": upper / max(chars, 1),
-        "marks": marks / max(words, 1),
-    }
-    return [f"{name}:{min(int(10 * value), 10)}" for name, value in ratios.items()]
+    per_word, per_char = max(words, 1), max(chars, 1)
+    ratios = (
+        chars / per_word / 12, symbols / per_word, dup_lines / max(lines, 1), repeats / per_word,
+        distinct / per_word, upper / per_char, marks / per_word,
+    )
+    return [
+        TELLING_WORDS + k * STYLE_STEPS + min(int(10 * value), STYLE_STEPS - 1) for k, value in enumerate(ratios)
+    ]
+
+
+def _name(value: str | None) -> int:
+    return crc32(str(value).encode("utf-8", "surrogatepass")) % NAMES
 
 
 def document_views(documents: DataFrame, words: np.ndarray) -> DataFrame:
-    """Both views of each document as lists of features: row, doc_id, text_view, metadata_view."""
+    """Both views of each document as lists of features: doc_id, text_view, metadata_view."""
     shared = documents.sparkSession.sparkContext.broadcast(words)  # TELLING_WORDS entries at most
 
-    def view(rows: list, doc_ids: list, texts: list, sources: list, langs: list) -> tuple:
-        shown = []
-        for text in texts:
-            place = np.flatnonzero(np.isin(shared.value, letter_words(text), assume_unique=True))
-            shown.append([*map(str, place.tolist()), *_style(text)])
+    def view(doc_ids: list, texts: list, sources: list, langs: list) -> tuple:
+        shown = [
+            [*np.flatnonzero(np.isin(shared.value, letter_words(text), assume_unique=True)).tolist(), *_style(text)]
+            for text in texts
+        ]
         about = [
-            [f"source:{crc32(str(source).encode()) % NAMES}", f"lang:{crc32(str(lang).encode()) % NAMES}", f"size:{len(text or '').bit_length()}"]
+            [_name(source), NAMES + _name(lang), 2 * NAMES + len(text or "").bit_length()]
             for source, lang, text in zip(sources, langs, texts)
         ]
-        return rows, doc_ids, shown, about
+        return doc_ids, shown, about
 
     return map_batches(
         documents.select(
-            F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text",
-            F.col("source").cast("string"), F.col("lang").cast("string"),
+            F.col("doc_id").cast("long"), "text", F.col("source").cast("string"), F.col("lang").cast("string")
         ),
-        view, "row long, doc_id long, text_view array<string>, metadata_view array<string>",
+        view, "doc_id long, text_view array<int>, metadata_view array<int>",
     )
 
 
@@ -114,61 +128,111 @@ def document_views(documents: DataFrame, words: np.ndarray) -> DataFrame:
 class View:
     """A classifier over one view: feature weights, then a calibration of their sum."""
 
-    weights: dict[str, float]
+    weights: np.ndarray
     slope: float = 1.0
     shift: float = 0.0
 
-    def evidence(self, features: list[str]) -> float:
-        """Calibrated log odds that a document with the features is good."""
-        return self.slope * sum(self.weights.get(feature, 0.0) for feature in features) + self.shift
+    def evidence(self, documents: list[list[int]]) -> np.ndarray:
+        """Calibrated log odds that each document is good, given its features (one at least)."""
+        features, owners = _flat(documents)
+        return self.slope * np.bincount(owners, weights=self.weights[features], minlength=len(documents)) + self.shift
+
+
+def _flat(documents: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All features of the documents in one array, and the place of the document that has each."""
+    sizes = np.fromiter(map(len, documents), dtype=np.int64, count=len(documents))
+    return np.fromiter(chain.from_iterable(documents), dtype=np.int64, count=sizes.sum()), np.repeat(
+        np.arange(len(documents)), sizes
+    )
+
+
+def _lent(good: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The true labels; where there is none (NaN), the one that the other view is sure of."""
+    sure = np.where(evidence > np.log(SURE_GOOD / (1 - SURE_GOOD)), 1.0, np.nan)
+    sure = np.where(evidence < np.log(SURE_BAD / (1 - SURE_BAD)), 0.0, sure)
+    return np.where(np.isnan(good), sure, good)
+
+
+def _tallied(views: DataFrame, values: Callable[..., tuple]) -> dict[str, np.ndarray]:
+    """How often each value of a view comes with a good label, and with any: view, value, good, seen.
+
+    `values` gets good, text_view and metadata_view of a batch.  It returns the values and
+    labels of the text view, then those of the metadata view.  They are counted in each
+    batch, and the totals have one row for each different value.
+    """
+
+    def count(good: list, shown: list, about: list) -> tuple:
+        found = []
+        for view, (own, labels) in enumerate(values(np.array(good, dtype=np.float64), shown, about)):
+            kinds, place = np.unique(own, return_inverse=True)
+            n_good = np.bincount(place, weights=labels, minlength=len(kinds)).astype(np.int64)
+            found.append((np.full(len(kinds), view), kinds, n_good, np.bincount(place, minlength=len(kinds))))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    counted = map_batches(
+        views.select("good", "text_view", "metadata_view"), count, "view long, value long, good long, seen long"
+    ).groupBy("view", "value").agg(F.sum("good").alias("good"), F.sum("seen").alias("seen")).toArrow()
+    return {name: counted[name].to_numpy() for name in counted.column_names}
+
 
+def _labelled_features(documents: list[list[int]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature of the labelled documents with its label, and -1 once for each document."""
+    features, owners = _flat([[-1, *own] for own in documents])
+    known = ~np.isnan(labels[owners])
+    return features[known], labels[owners[known]]
 
-def _scored(views: DataFrame, text: View, metadata: View) -> DataFrame:
-    """The views with the evidence that each classifier finds."""
+
+def _learned(views: DataFrame, text: View, metadata: View) -> tuple[View, View]:
+    """Both classifiers of the next round: naive Bayes, then calibrated on the true labels."""
     shared = views.sparkSession.sparkContext.broadcast((text, metadata))
 
-    def score(rows: list, doc_ids: list, good: list, shown: list, about: list) -> tuple:
+    def features(good: np.ndarray, shown: list, about: list) -> tuple:
         by_text, by_metadata = shared.value
-        return rows, doc_ids, good, shown, about, [*map(by_text.evidence, shown)], [*map(by_metadata.evidence, about)]
+        return (
+            _labelled_features(shown, _lent(good, by_metadata.evidence(about))),
+            _labelled_features(about, _lent(good, by_text.evidence(shown))),
+        )
 
-    return map_batches(
-        views.select("row", "doc_id", "good", "text_view", "metadata_view"), score,
-        "row long, doc_id long, good long, text_view array<string>, metadata_view array<string>, "
-        "text_evidence double, metadata_evidence double",
-    )
+    counts = _tallied(views, features)
+    plain = []
+    for view, size in enumerate((TEXT_FEATURES, METADATA_FEATURES)):
+        own = counts["view"] == view
+        good, seen = np.zeros(size + 1), np.zeros(size + 1)  # the last one counts the documents
+        good[counts["value"][own]], seen[counts["value"][own]] = counts["good"][own], counts["seen"][own]
+        bad = seen - good
+        weights = np.log((good + SMOOTHING) / (good[-1] + 2 * SMOOTHING)) - np.log(
+            (bad + SMOOTHING) / (bad[-1] + 2 * SMOOTHING)
+        )
+        plain.append(View(np.where(seen > 0, weights, 0.0)[:-1]))
+    return _calibrated(views.where("good is not null"), *plain)
 
 
-def _weights(labelled: DataFrame, view: str) -> dict[str, float]:
-    """Naive Bayes: how much each feature speaks for a good document.
+def _calibrated(labelled: DataFrame, text: View, metadata: View) -> tuple[View, View]:
+    """Fit slope and shift of each view by logistic regression on its binned evidence."""
+    shared = labelled.sparkSession.sparkContext.broadcast((text, metadata))
 
-    The features are TELLING_WORDS words at most, a few steps of style, and hashed
-    metadata values, so their number is bounded.
-    """
-    n_all, n_good = labelled.agg(F.count("good"), F.coalesce(F.sum("good"), F.lit(0))).first()
-    counts = labelled.where("good is not null").select(F.explode(view).alias("feature"), "good").groupBy(
-        "feature"
-    ).agg(F.sum("good").alias("good"), F.count("*").alias("seen")).collect()
-    return {
-        row["feature"]: float(
-            np.log((row["good"] + SMOOTHING) / (n_good + 2 * SMOOTHING))
-            - np.log((row["seen"] - row["good"] + SMOOTHING) / (n_all - n_good + 2 * SMOOTHING))
+    def bins(good: np.ndarray, shown: list, about: list) -> tuple:
+        return tuple(
+            (np.rint(2 * np.clip(view.evidence(own), -BINS / 4, BINS / 4)).astype(np.int64), good)
+            for view, own in zip(shared.value, (shown, about))
+        )
+
+    counts = _tallied(labelled, bins)
+    fitted = []
+    for place, view in enumerate((text, metadata)):
+        own = counts["view"] == place
+        fitted.append(
+            View(view.weights, *_logistic(counts["value"][own] / 2, counts["good"][own], counts["seen"][own]))
+            if own.any() else view
         )
-        for row in counts
-    }
-
-
-def _calibrated(labelled: DataFrame, evidence: str, weights: dict[str, float]) -> View:
-    """Fit slope and shift on the true labels, by logistic regression on binned evidence."""
-    binned = labelled.where("good is not null").groupBy(
-        F.round(F.greatest(F.lit(-BINS / 4), F.least(F.lit(BINS / 4), evidence)) * 2).alias("bin")
-    ).agg(F.sum("good").alias("good"), F.count("*").alias("seen")).collect()
-    if not binned:
-        return View(weights)
-    x = np.array([[row["bin"] / 2, 1.0] for row in binned])
+    return fitted[0], fitted[1]
+
+
+def _logistic(evidence: np.ndarray, good: np.ndarray, seen: np.ndarray) -> tuple[float, float]:
+    """Slope (0 or more) and shift that turn evidence into log odds, by Newton steps."""
     # One made-up good and bad document in the middle keep the fit finite.
-    x = np.vstack([x, [0.0, 1.0]])
-    good = np.array([*(row["good"] for row in binned), 1.0])
-    seen = np.array([*(row["seen"] for row in binned), 2.0])
+    x = np.column_stack([np.append(evidence, 0.0), np.ones(len(evidence) + 1)])
+    good, seen = np.append(good, 1.0), np.append(seen, 2.0)
     fit = np.array([0.0, np.log(good.sum() / max(seen.sum() - good.sum(), 0.5))])
     for _ in range(50):
         p = 1.0 / (1.0 + np.exp(-np.clip(x @ fit, -30, 30)))
@@ -178,15 +242,7 @@ def _calibrated(labelled: DataFrame, evidence: str, weights: dict[str, float]) -
         fit += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-6:
             break
-    return View(weights, max(float(fit[0]), 0.0), float(fit[1]))
-
-
-def _lent(evidence: str):
-    """The true label, or else the one that the other view is sure of."""
-    sure = F.when(F.col(evidence) > float(np.log(SURE_GOOD / (1 - SURE_GOOD))), 1).when(
-        F.col(evidence) < float(np.log(SURE_BAD / (1 - SURE_BAD))), 0
-    )
-    return F.coalesce("good", sure.cast("long"))
+    return max(float(fit[0]), 0.0), float(fit[1])
 
 
 def cotrained_scores(documents: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -207,30 +263,25 @@ def cotrained_scores(documents: DataFrame, labels: DataFrame, rounds: int = ROUN
         "good is not null and doc_id is not null"
     ).groupBy("doc_id").agg(F.min("good").alias("good"))
     words = telling_words(documents.select("doc_id", "text").join(known, "doc_id"))
-    shown = stored(document_views(documents, words), "document-views")
-    views = stored(shown.join(known, "doc_id", "left"), "labelled-views")
-    text = metadata = View({})
-    lent = views.withColumn("for_text", F.col("good")).withColumn("for_metadata", F.col("good"))
+    views = stored(document_views(documents, words).join(known, "doc_id", "left"), "document-views")
+    text, metadata = View(np.zeros(TEXT_FEATURES)), View(np.zeros(METADATA_FEATURES))
+    # The first classifiers are sure of nothing, so the next ones learn from true labels alone.
     for _ in range(rounds + 1):
-        by_text = _weights(lent.withColumn("good", F.col("for_text")), "text_view")
-        by_metadata = _weights(lent.withColumn("good", F.col("for_metadata")), "metadata_view")
-        plain = _scored(views.where("good is not null"), View(by_text), View(by_metadata))
-        text = _calibrated(plain, "text_evidence", by_text)
-        metadata = _calibrated(plain, "metadata_evidence", by_metadata)
-        lent = _scored(views, text, metadata).withColumn("for_text", _lent("metadata_evidence")).withColumn(
-            "for_metadata", _lent("text_evidence")
-        )
+        text, metadata = _learned(views, text, metadata)
     n_good, n_all = known.agg(F.coalesce(F.sum("good"), F.lit(0)), F.count("*")).first()
     usual = float(np.log((n_good + SMOOTHING) / (n_all - n_good + SMOOTHING)))
+    shared = views.sparkSession.sparkContext.broadcast((text, metadata))
 
-    def chance(evidence):
-        return 1.0 / (1.0 + F.exp(-evidence))
+    def score(doc_ids: list, shown: list, about: list) -> tuple:
+        by_text, by_metadata = shared.value
+        evidence = by_text.evidence(shown), by_metadata.evidence(about)
+        # Both views count the usual share of good documents; the sum counts it once.
+        together = evidence[0] + evidence[1] - usual
+        return doc_ids, *(1.0 / (1.0 + np.exp(-odds)) for odds in (together, *evidence)), together >= 0
 
-    # Both views count the usual share of good documents; the sum counts it once.
-    together = F.col("text_evidence") + F.col("metadata_evidence") - F.lit(usual)
-    return _scored(views, text, metadata).select(
-        "doc_id", chance(together).alias("score"), chance(F.col("text_evidence")).alias("text_score"),
-        chance(F.col("metadata_evidence")).alias("metadata_score"), (together >= 0).alias("kept"),
+    return map_batches(
+        views.select("doc_id", "text_view", "metadata_view"), score,
+        "doc_id long, score double, text_score double, metadata_score double, kept boolean",
     )
 
 
