@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playlens.operators import cleaning
 from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL, TRACK_CUT_SQL
 from playlens.session import new_scratch_dir
-from playlens.sources.tables import Tables
-from playlens.sources.text import read_delimited, write_delimited
+from playlens.sources.tables import INPUT_SCHEMAS, Tables
+from playlens.sources.text import read_delimited, read_lines, write_delimited
 
 
 def read_triplets_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +140,19 @@ def clean_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/clean")
 
 
+def clean_delivered_triplets(spark: SparkSession, reports_path: str, mismatches_path: str) -> DataFrame:
+    """Clean play counts straight from delivered text: tab-separated reports and check lines.
+
+    Writes the cleaned and quarantine tables under the scratch folder, like
+    `clean_triplets`, and returns the cleaned table as written.
+    """
+    base = new_scratch_dir(spark, "clean_delivered_triplets")
+    raw = read_delimited(spark, reports_path, INPUT_SCHEMAS["listen_triplets"], sep="\t", line_breaks=True)
+    cleaning.quarantine(raw).write.parquet(f"{base}/quarantine")
+    cleaning.clean_plays(raw, read_lines(spark, mismatches_path)).write.parquet(f"{base}/clean")
+    return spark.read.parquet(f"{base}/clean")
+
+
 def mismatch_removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, plays and songs before and after mismatch cleaning, one row."""
     t = Tables(spark, data_dir)
