@@ -27,6 +27,8 @@ _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u2
 
 # Pieces that a worker remembers before it starts anew; bounds its memory.
 REMEMBERED = 1_000_000
+# Longer pieces, such as whole texts and paragraphs without spaces, rarely come again and are not remembered.
+LONGEST_REMEMBERED = 64
 
 
 def _cuts(settings: dict) -> re.Pattern | None:
@@ -68,7 +70,11 @@ class TextEncoder:
             self.known.clear()
         new = list(set().union(*pieces).difference(self.known))
         self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        found = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self.known[piece]
+        return found
 
 
 _ENCODERS: dict[str, TextEncoder] = {}

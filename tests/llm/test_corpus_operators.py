@@ -23,7 +23,7 @@ from playlens.llm import (
     token_files,
 )
 from playlens.llm.components import components
-from playlens.llm.tokens import encoder, tokenizer_file
+from playlens.llm.tokens import TextEncoder, encoder, tokenizer_file
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string, row string, size int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -186,6 +186,16 @@ def test_cut_texts_encode_like_whole_ones(texts, name):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_token_memory_holds_no_long_pieces():
+    own = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    long = ["short words\xa0" * 50, "文" * 500, "short words"]
+    first = own.encode(long)
+    assert set(own.known) == {"short", " words"}
+    assert own.encode(long) == first == [
+        np.array(own.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() for text in long
+    ]
+
+
 def test_token_table_is_a_round_trip(spark, texts, workdir):
     path, table = tokenizer_file("word_bpe_49k.json"), os.path.join(workdir, "tokens")
     token_files.write_token_table(corpus(spark, texts), path, table)
