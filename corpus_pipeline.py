@@ -23,7 +23,7 @@ from playlens.llm.tokens import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose main language is clear."""
+    """Documents whose words fit the languages of their spans."""
     return drop_unknown_languages(docs)
 
 

@@ -145,6 +145,22 @@ class LanguageModel:
         ]
         return self.languages[main], float(covered[main] / covered.sum()) * sure, spans
 
+    def fit(self, text: str | None, penalty: float = SWITCH_PENALTY) -> float:
+        """The share of letters in words that fit no language much better than that of their span.
+
+        It does not depend on how many languages a text has.  Without any language to
+        compare with, all words fit.  A text without letters gets 0.
+        """
+        words = split_words(text)
+        if not len(words.starts):
+            return 0.0
+        if not self.languages:
+            return 1.0
+        scores = self.word_scores(words)
+        path = self.path(scores, penalty)
+        sizes = words.ends - words.starts
+        return float(sizes[scores[np.arange(len(path)), path] > -WORD_LIMIT / 2].sum() / sizes.sum())
+
 
 def _counts(langs: list, texts: list) -> tuple:
     """Trigrams, and letters by script (as negative buckets), counted for each language."""
@@ -221,15 +237,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents whose main language is clear, all columns as given.
+    """The documents whose spans fit their languages, all columns as given.
 
-    A text goes if it has no letter, if no language covers half of its letters, or
-    if its words fit two languages alike.
+    A text goes if it has no letter, or if most of it fits other languages better than
+    those of its spans.  Texts in several languages stay.  If no document has a
+    language to learn from, all texts with letters stay.
     """
     model = fit_languages(documents)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def clear(texts: pa.Array) -> list[bool]:
-        return [shared.value.label(text)[1] >= least_score for text in texts.to_pylist()]
+        return [shared.value.fit(text) >= least_score for text in texts.to_pylist()]
 
     return filter_batches(documents, clear, "text")

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playlens.llm import (
@@ -119,6 +120,19 @@ def test_languages_and_spans(spark):
         assert model.label(nothing) == ("und", 0.0, [])
 
 
+def test_texts_without_labels_and_in_several_languages_stay(spark):
+    own = {
+        "en": "the cat and the dog sat on the mat ", "de": "der hund und die katze sind nicht hier ",
+        "fr": "le chien est avec les chats dans une maison ",
+    }
+    rows = [(k, own[lang] * 5, lang) for k, lang in enumerate([*own] * 10)]
+    rows += [(100, "".join(text * 6 for text in own.values()), None), (101, "12 34 !", "en"), (102, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for given in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = {r["doc_id"] for r in language_spans.drop_unknown_languages(given).collect()}
+        assert kept == {*range(30), 100}
+
+
 def test_best_path_matches_every_possible_one():
     rng = np.random.default_rng(3)
     model = language_spans.LanguageModel(["a", "b"], np.zeros((1, 2)), np.ones((1, 2), bool))
