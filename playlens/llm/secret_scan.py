@@ -9,6 +9,9 @@ literal, as source code and configuration files write them:
 A literal is scored by what its name says and by how random it looks.  A constant
 passes its literal on: after `key = "x7..."`, the line `api_secret = key` marks the
 literal of `key`.
+
+The plain pattern for assigned secrets stops at the first character that it does not
+know.  The whole literal is then listed beside its span.
 """
 
 from __future__ import annotations
@@ -46,6 +49,11 @@ _PAIR = re.compile(
     r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"',;()<>{}\[\]]++))""",
     re.ASCII,
 )
+# The rest of a literal, by the quote that opens it.
+_REST = {
+    '"': re.compile(r'(?:[^"\\\n]|\\.)*+(?=")'), "'": re.compile(r"(?:[^'\\\n]|\\.)*+(?=')"),
+    "": re.compile(r"""[^\s"',;()<>{}\[\]]*+"""),
+}
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"[A-Za-z_]\w*")
 
@@ -88,16 +96,24 @@ def literal_spans(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def assigned_literal(text: str, start: int) -> tuple[int, int]:
+    """The span of the whole literal that starts here, up to its closing quote if it has one."""
+    quote = text[start - 1] if text[start - 1] in "\"'" else ""
+    return start, (_REST[quote].match(text, start) or _REST[""].match(text, start)).end()
+
+
 def secret_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Spans of the plain patterns, and all spans: (start, place in KINDS, end), sorted."""
     text = text or ""
-    plain = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
+    assigned = [m for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
+    plain = [(m.start(), 0, m.end()) for m in assigned]
     plain += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     plain += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     plain.sort()
+    literals = {*literal_spans(text), *(assigned_literal(text, m.start(1)) for m in assigned)}
     added = [
-        (start, 3, end) for start, end in literal_spans(text)
-        if not any(first < end and start < last for first, _, last in plain)
+        (start, 3, end) for start, end in literals
+        if not any(first <= start and end <= last for first, _, last in plain)
     ]
     return plain, sorted(plain + added)
 

@@ -234,6 +234,15 @@ def test_secrets_and_passed_on_constants():
     assert secret_scan.mask_secrets('Password="hunter22x"') == '[secret]"'
 
 
+@pytest.mark.parametrize("secret", ["hunter2x$Kq9!zz", 'abcdef\\"gh', "correct horse battery"])
+def test_whole_assigned_literals_are_found(secret):
+    # Made-up credentials.
+    text = f'password = "{secret}", next'
+    assert secret in [text[a:b] for a, _, b in secret_scan.secret_spans(text)[1]]
+    assert secret_scan.mask_secrets(text) == '[secret]", next'
+    assert secret_scan.mask_secrets("note: token=abcdef$Kq9!zz done") == "note: [secret] done"
+
+
 def test_page_text_with_and_without_an_article(spark):
     marked = (
         "<nav>Menu</nav><article><h1>A &amp; B</h1><p>One<b>two</b> \n three<br>four<div class='comments'><p>no</p></div>"
