@@ -257,6 +257,18 @@ def test_page_text_with_and_without_an_article(spark):
     assert all(found[k]["text"] == f"page number {k} says {prose(k, 12)}" for k in range(3, 9))
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="layout has-sidebar"><article>A text</article></div>',
+    '<article class="post comments-open">A text</article>',
+    '<main class="post social">A text</main><p>more</p>',
+    '<section class="widget"><h1>B</h1><article>A text</article></section><p>more</p>',
+    '<main><article class="share">A text<article class="comment">no</article></article></main>',
+    '<article>A text</article><div class="comments"><article>a long comment on it</article></div>',
+])
+def test_names_do_not_hide_the_article(html):
+    assert page_text.page_blocks(html) == (["A text"], True)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = corpus(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
