@@ -269,6 +269,17 @@ def test_names_do_not_hide_the_article(html):
     assert page_text.page_blocks(html) == (["A text"], True)
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    notice = "this site keeps some data about you and your visits here"
+    page = "<div>{}</div><div>{}</div>".format
+    same, near = prose(1, 60), prose(2, 60)
+    texts = [same] * 4 + [f"{near} seen {k} times" for k in range(4)] + [prose(k, 30) for k in range(3, 6)]
+    rows = [(k, f"http://{host}.example/{k}", page(notice, text) if host == "a" else page("", text)) for host in "ab" for k, text in enumerate(texts)]
+    rows = [row for row in rows if "a.example" in row[1] or row[0] < 8]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows) and all(r["text"] == texts[r["page_id"]] for r in found)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = corpus(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
