@@ -81,7 +81,9 @@ class Recommender:
 
     def score(self, ratings: DataFrame) -> DataFrame:
         """Ratings with `prediction`, null when the user or song is unknown."""
-        return self.model.transform(self.encode(ratings)).withColumn(
+        # The model takes no null index; an index that it never saw scores as NaN.
+        known = self.encode(ratings).fillna(-1, ["user_index", "song_index"])
+        return self.model.transform(known).withColumn(
             "prediction", F.when(~F.isnan("prediction"), F.col("prediction").cast("double"))
         )
 
