@@ -21,6 +21,7 @@ from playlens.plans import (
     catalog,
     classification,
     cleaning,
+    discovery,
     evaluation,
     inventory,
     listening,
@@ -29,7 +30,7 @@ from playlens.plans import (
     streaming,
 )
 
-JOB_MODULES = (cleaning, listening, catalog, inventory, sampling, evaluation, classification, recommendation, streaming)
+JOB_MODULES = (cleaning, listening, catalog, inventory, sampling, evaluation, classification, recommendation, discovery, streaming)
 
 
 def _is_job(fn) -> bool:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -48,6 +48,11 @@ def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def all_finite(cols: Sequence[str]) -> Column:
+    """Whether every named number is there: not null, NaN or infinite."""
+    return reduce(lambda a, b: a & b, (F.col(c).isNotNull() & (F.abs(c) < float("inf")) for c in cols))
+
+
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from playlens.operators import classification, labels, metrics
 from playlens.operators.sampling import split
-from playlens.operators.tables import cast_columns, drop_columns
+from playlens.operators.tables import all_finite, cast_columns, drop_columns
 from playlens.sources.tables import Tables
 
 FEATURES = labels.MODEL_FEATURES
 
 
 def complete_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled tracks without nulls in the five features, with a features vector."""
+    """Labelled tracks with all five features (no null, NaN or infinity), with a features vector."""
     t = Tables(spark, data_dir)
-    rows = labels.drop_incomplete(labels.labelled_tracks(t.moments, t.genres), FEATURES)
+    rows = labels.labelled_tracks(t.moments, t.genres).where(all_finite(FEATURES))
     return classification.assemble(rows.select("track_id", *FEATURES, "genre", "label"), FEATURES)
 
 

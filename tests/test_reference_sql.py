@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from playlens.plans import catalog, cleaning, evaluation, inventory, listening, recommendation, sampling, streaming
+from playlens.plans import catalog, cleaning, discovery, evaluation, inventory, listening, recommendation, sampling, streaming
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -72,6 +72,8 @@ CASES = [
     (evaluation.rating_error, evaluation.RATING_ERROR_SQL),
     (sampling.stratified_sample, sampling.STRATIFIED_SAMPLE_SQL),
     (sampling.train_test_split, sampling.TRAIN_TEST_SPLIT_SQL),
+    (discovery.similar_tracks, discovery.SIMILAR_TRACKS_SQL),
+    (discovery.songs_played_together, discovery.SONGS_PLAYED_TOGETHER_SQL),
     (recommendation.als_holdout_split, recommendation.ALS_HOLDOUT_SPLIT_SQL),
     (streaming.stream_clean_triplets, cleaning.CLEAN_TRIPLETS_SQL),
     (streaming.stream_song_play_totals, streaming.STREAM_SONG_PLAY_TOTALS_SQL),
