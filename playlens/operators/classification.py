@@ -17,8 +17,8 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,19 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
 
 
+def usual_length(df: DataFrame, values: str) -> int | None:
+    """The most frequent length of an array column; of equally frequent ones the longer."""
+    lengths = df.groupBy(F.size(values).alias("length")).count()
+    row = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    return row["length"] if row else None
+
+
+def complete_vectors(df: DataFrame, values: str, length: int, out: str = "features") -> DataFrame:
+    """Rows whose array has this length and no null, NaN or infinite entry, with it as a vector."""
+    finite = F.forall(values, lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
+    return df.where((F.size(values) == length) & finite).withColumn(out, array_to_vector(F.col(values).cast("array<double>")))
+
+
 def fit_pipeline(df: DataFrame, stages: Sequence) -> PipelineModel:
     """Fit stages (feature steps and an estimator) as one reusable transform."""
     return Pipeline(stages=list(stages)).fit(df)
@@ -74,3 +87,17 @@ def coefficients(model: LogisticRegressionModel, cols: Sequence[str]) -> list[tu
     """(term, weight) pairs on the original feature scale, intercept last."""
     weights = [float(w) for w in model.coefficients.toArray()]
     return [*zip(cols, weights), ("intercept", float(model.intercept))]
+
+
+def fit_labeller(train: DataFrame, cols: Sequence[str], label: str, out: str = "predicted") -> PipelineModel:
+    """One-vs-rest from plain columns to label text, as one unit that can be saved and loaded.
+
+    It holds the index of the labels, the feature preparation and the models.  Rows to be
+    labelled need the feature columns only.
+    """
+    index = StringIndexer(inputCol=label, outputCol="_index", stringOrderType="frequencyDesc")
+    base = LogisticRegression(maxIter=10, tol=1e-6, fitIntercept=True, regParam=0.0)
+    models = OneVsRest(classifier=base, featuresCol="_features", labelCol="_index", predictionCol="_class", parallelism=4)
+    fitted = fit_pipeline(train, [index, VectorAssembler(inputCols=list(cols), outputCol="_features"), models])
+    names = IndexToString(inputCol="_class", outputCol=out, labels=fitted.stages[0].labels)
+    return PipelineModel([*fitted.stages, names])

@@ -7,12 +7,15 @@ same test tracks however the data is partitioned.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.text import bare_track_id
 from playlens.operators import classification, labels, metrics
 from playlens.operators.sampling import split
 from playlens.operators.tables import all_finite, cast_columns, drop_columns
+from playlens.session import new_scratch_dir
 from playlens.sources.tables import Tables
 
 FEATURES = labels.MODEL_FEATURES
@@ -171,3 +174,86 @@ def genre_one_vs_rest_per_class(spark: SparkSession, data_dir: str) -> DataFrame
     """Support, precision and recall per genre of the one-vs-rest classifier."""
     _, scored, classes = _genre_predictions(spark, data_dir)
     return metrics.per_class_metrics(scored, classes, label="class")
+
+
+def write_genre_labeller(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Train the genre classifier on 70 % of the labelled tracks and save it whole.
+
+    Returns the tracks (track_id) that it was trained on.  Nothing is saved without any.
+    """
+    train, _ = split(complete_labelled(spark, data_dir).where(F.col("genre").isNotNull()), F.col("track_id"), "100", 0.7)
+    train = train.select("track_id", *FEATURES, "genre").cache()
+    try:
+        if train.first() is not None:
+            classification.fit_labeller(train, FEATURES, "genre").save(path)
+    finally:
+        train.unpersist()
+    return train.select("track_id").distinct()
+
+
+def label_tracks(tracks: DataFrame, path: str) -> DataFrame:
+    """track_id and the genre that the saved classifier gives each row; null without all features."""
+    known = all_finite(FEATURES)
+    # Incomplete rows are scored with zeros, since a vector can't have gaps, and get no genre.
+    filled = tracks.withColumn("_complete", known).withColumns({c: F.when(known, F.col(c)).otherwise(0.0) for c in FEATURES})
+    return PipelineModel.load(path).transform(filled).select("track_id", F.when(F.col("_complete"), F.col("predicted")).alias("genre"))
+
+
+def label_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A genre for every track that the classifier was not trained on, from its saved copy."""
+    path = new_scratch_dir(spark, "genre_labeller")
+    trained = write_genre_labeller(spark, data_dir, path)
+    rest = labels.clean_track_ids(Tables(spark, data_dir).moments, FEATURES).join(trained, "track_id", "left_anti")
+    if trained.first() is None:
+        return rest.select("track_id", F.lit(None).cast("string").alias("genre"))
+    return label_tracks(rest, path)
+
+
+def electronic_by_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of the Electronic classifier on each audio feature set."""
+    t = Tables(spark, data_dir)
+    genres = labels.with_binary_label(t.genres.select("track_id", "genre"))
+    vectors = t.vectors.withColumn("track_id", bare_track_id())
+    rows = []
+    for (name,) in vectors.select("feature_set").distinct().orderBy("feature_set").collect():
+        own = vectors.where(F.col("feature_set") == name)
+        length = classification.usual_length(own, "feature_values")
+        labelled = classification.complete_vectors(own, "feature_values", length).join(genres, "track_id")
+        train, test = split(labelled.select("track_id", "features", "label"), F.col("track_id"), "5", 0.75)
+        train = train.cache()
+        try:
+            train_rows, test_rows, positives, area = train.count(), test.count(), test.where("label = 1").count(), None
+            if train_rows and 0 < positives < test_rows:
+                area = _first(metrics.auroc(classification.binary_scores(classification.fit_logistic(train), test)))["auroc"]
+        finally:
+            train.unpersist()
+        if train_rows + test_rows:
+            rows.append((name, length, train_rows, test_rows, positives, area))
+    return spark.createDataFrame(
+        rows, "feature_set string, features int, train_rows bigint, test_rows bigint, test_positives bigint, auroc double"
+    )
+
+
+def style_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a one-vs-rest style classifier and report its held-out quality."""
+    t = Tables(spark, data_dir)
+    styles = t.styles.where("style is not null").select("track_id", "style")
+    rows = labels.attach_labels(labels.clean_track_ids(t.moments, FEATURES).where(all_finite(FEATURES)), styles)
+    indexed = labels.class_index(rows, "style", "class")
+    train, test = split(classification.assemble(indexed, FEATURES), F.col("track_id"), "100", 0.7)
+    train = train.cache()
+    scored = None
+    try:
+        train_rows, test_rows, classes = train.count(), test.count(), indexed.select("class").distinct().count()
+        quality = {"accuracy": None, "weighted_precision": None, "weighted_recall": None}
+        if train_rows and test_rows:
+            model = classification.fit_one_vs_rest(train, label="class")
+            scored = classification.class_predictions(model, test, keep=("class",)).cache()
+            quality = _first(metrics.weighted_metrics(scored, label="class"))
+    finally:
+        train.unpersist()
+        if scored is not None:
+            scored.unpersist()
+    row = (classes, train_rows, test_rows, quality["accuracy"], quality["weighted_precision"], quality["weighted_recall"])
+    schema = "classes bigint, train_rows bigint, test_rows bigint, accuracy double, weighted_precision double, weighted_recall double"
+    return spark.createDataFrame([row], schema)
