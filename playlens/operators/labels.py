@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.labels import binary_label
-from playlens.functions.text import bare_track_id
+from playlens.functions.text import bare_track_id, strip_spaces
 from playlens.operators.tables import filter_not_null
 
 # The ten method-of-moments numbers and the five the models use.
@@ -62,3 +62,24 @@ def class_index(df: DataFrame, col: str, out: str = "class_index") -> DataFrame:
     order = Window.orderBy(F.col("_n").desc(), F.col(col).asc())
     index = counts.select(col, (F.row_number().over(order) - 1).cast("int").alias(out))
     return df.join(index, col, "inner")
+
+
+def normal_form(label: str) -> Column:
+    """Underscores as spaces, stripped, in lower case; null if nothing is left."""
+    return F.nullif(F.lower(strip_spaces(F.replace(F.col(label), F.lit("_"), F.lit(" ")))), F.lit(""))
+
+
+def agreed_labels(labels: DataFrame, label: str, on: str = "track_id") -> DataFrame:
+    """One row per track: its label if all of its labels agree, and a status.
+
+    Spelling variants agree, and get the spelling that is most frequent in the whole table
+    (ties: the smaller text).  The status is 'agreed', 'conflict' or 'missing'.
+    """
+    formed = labels.select(on, label, normal_form(label).alias("_form"))
+    texts = formed.where("_form is not null").groupBy("_form", label).agg(F.count("*").alias("_rows"))
+    spellings = texts.groupBy("_form").agg(F.min(F.struct(-F.col("_rows"), F.col(label))).getField(label).alias("_spelling"))
+    tracks = formed.groupBy(on).agg(F.min("_form").alias("_form"), F.max("_form").alias("_last"))
+    status = F.when(F.col("_form").isNull(), "missing").when(F.col("_form") == F.col("_last"), "agreed").otherwise("conflict")
+    return tracks.withColumn("status", status).join(spellings, "_form", "left").select(
+        on, F.when(F.col("status") == "agreed", F.col("_spelling")).alias(label), "status"
+    )

@@ -10,14 +10,15 @@ saw cannot be scored; they are counted rather than silently dropped.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.hashing import unit_hash
 from playlens.operators.cleaning import plays_above, remove_mismatches
-from playlens.operators.ordering import dense_index
+from playlens.operators.ordering import dense_index, preceding_sums
 from playlens.session import scratch_root
 
 
@@ -79,6 +80,27 @@ class Recommender:
             )
         )
 
+    def recommend_new(self, rated: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+        """The first k songs of each given user that they have not rated: user_id, rank, song_id.
+
+        `rated` has each pair of user_id and song_id once.  A user with r rated songs needs a
+        list of k + r songs at most.  Users are listed in classes by r, each up to twice as
+        broad as the one before, so a broad listener lengthens nobody else's list.
+        """
+        scratch_root(rated.sparkSession)
+        sizes = rated.join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(F.count("*").alias("rated"))
+        sizes = sizes.join(self.users, "user_id").withColumn("size_class", F.floor(F.log2("rated"))).checkpoint()
+        lists = []
+        for size_class, most in sizes.groupBy("size_class").agg(F.max("rated")).collect():
+            found = self.model.recommendForUserSubset(sizes.where(F.col("size_class") == size_class), k + most)
+            lists.append(found.select("user_index", F.posexplode("recommendations").alias("position", "song")))
+        if not lists:
+            return users.sparkSession.createDataFrame([], "user_id string, rank int, song_id string")
+        listed = reduce(DataFrame.union, lists).select("user_index", "position", F.col("song.song_index").alias("song_index"))
+        named = listed.join(self.users, "user_index").join(self.songs, "song_index").join(rated, ["user_id", "song_id"], "left_anti")
+        order = Window.partitionBy("user_id").orderBy("position")
+        return named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "song_id")
+
     def score(self, ratings: DataFrame) -> DataFrame:
         """Ratings with `prediction`, null when the user or song is unknown."""
         # The model takes no null index; an index that it never saw scores as NaN.
@@ -129,3 +151,29 @@ def fit_recommender(
         numItemBlocks=n_blocks,
     )
     return Recommender(als.fit(encoded), users, songs)
+
+
+def popular_hits(rated: DataFrame, tests: DataFrame, k: int = 10) -> DataFrame:
+    """Test songs among the k most popular songs that their user has not rated: user_id, song_id.
+
+    Both tables have each pair of user_id and song_id once.  No list is made: a song stands
+    in a user's list if fewer than k more popular songs are left after those they rated.
+    """
+    popularity = rated.groupBy("song_id").agg((-F.count("*")).alias("fewest")).withColumn("one", F.lit(1).cast("long"))
+    places = preceding_sums(popularity, ["fewest", "song_id"], ["one"]).select("song_id", F.col("before_one").alias("place"))
+    new = tests.join(rated, ["user_id", "song_id"], "left_anti").withColumn("seen", F.lit(0))
+    seen = rated.join(tests.select("user_id").distinct(), "user_id", "left_semi").withColumn("seen", F.lit(1))
+    earlier = Window.partitionBy("user_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = new.unionByName(seen).join(places, "song_id").withColumn("left", F.col("place") - F.sum("seen").over(earlier))
+    return placed.where((F.col("seen") == 0) & (F.col("left") < k)).select("user_id", "song_id")
+
+
+def hit_quality(method: str, hits: DataFrame, tests: DataFrame, k: int = 10) -> DataFrame:
+    """Precision and recall of listed songs that users have a test rating for, in one row."""
+    per_user = tests.join(hits.withColumn("hit", F.lit(1)), ["user_id", "song_id"], "left").groupBy("user_id").agg(
+        F.count("hit").alias("hits"), F.count("*").alias("songs")
+    )
+    return per_user.agg(
+        F.count("*").alias("users"), F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"),
+        (F.sum("hits") / (k * F.count("*"))).alias("precision"), F.avg(F.col("hits") / F.col("songs")).alias("recall"),
+    ).select(F.lit(method).alias("method"), "*")

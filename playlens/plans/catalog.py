@@ -407,3 +407,28 @@ ASSEMBLE_FEATURES_SQL = f"""
 SELECT track_id, label, [sd1, sd5, a1, a2, a5] AS features FROM ({LABELLED_SQL})
 WHERE sd1 IS NOT NULL AND sd5 IS NOT NULL AND a1 IS NOT NULL AND a2 IS NOT NULL AND a5 IS NOT NULL
 """
+
+
+def write_genre_conflicts(genres: DataFrame, resolved: DataFrame, path: str) -> None:
+    """Write all label rows of the tracks whose genres conflict."""
+    conflicts = resolved.where("status = 'conflict'").select("track_id")
+    genres.join(conflicts, "track_id", "left_semi").write.mode("errorifexists").parquet(path)
+
+
+def resolve_track_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed genre per track; tracks with conflicting genres go to a quarantine table."""
+    genres = Tables(spark, data_dir).genres
+    resolved = labels.agreed_labels(genres, "genre")
+    write_genre_conflicts(genres, resolved, new_scratch_dir(spark, "genre_conflicts"))
+    return resolved
+
+
+RESOLVE_TRACK_GENRES_SQL = """
+WITH f AS (SELECT track_id, genre, nullif(lower(trim(replace(genre, '_', ' '), ' ')), '') AS form FROM genre_labels),
+s AS (SELECT form, genre FROM f WHERE form IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY form ORDER BY count(*) DESC, genre) = 1),
+t AS (SELECT track_id, count(DISTINCT form) AS forms, min(form) AS form FROM f GROUP BY 1)
+SELECT track_id, CASE WHEN forms = 1 THEN genre END AS genre,
+       CASE forms WHEN 0 THEN 'missing' WHEN 1 THEN 'agreed' ELSE 'conflict' END AS status
+FROM t LEFT JOIN s USING (form)
+"""

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import cleaning, listening
+from playlens.functions.dates import utc_day
+from playlens.operators import cleaning, listening, reach
+from playlens.operators.charts import weekly_chart
 from playlens.operators.ordering import ranked_top
 from playlens.operators.tables import filter_equal
 from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL
 from playlens.session import new_scratch_dir
 from playlens.sources.tables import Tables
 from playlens.sources.text import write_delimited
-from playlens.streaming.triplets import utc_day
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,3 +365,28 @@ def approx_heavy_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(plays, "user_id", "play_count", report_share=0.00075, error_share=0.00025).withColumnRenamed(
         "estimate", "plays"
     )
+
+
+def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most played songs of every week, with previous rank, best rank and weeks listed."""
+    t = Tables(spark, data_dir)
+    return weekly_chart(cleaning.clean_plays(t.triplets, t.mismatches))
+
+
+WEEKLY_SONG_CHART_SQL = f"""
+WITH v AS (SELECT song_id, {COUNT_SQL} AS n, CAST(date_trunc('week', timezone('UTC', logged_at)) AS DATE) AS week FROM listen_triplets),
+w AS (SELECT week, song_id, CAST(sum(n) AS BIGINT) AS plays FROM v WHERE n >= 1 AND song_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM sid_mismatches m WHERE {SONG_CUT_SQL} = v.song_id) GROUP BY 1, 2),
+c AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY plays DESC, song_id) AS rank FROM w QUALIFY rank <= 100)
+SELECT week, CAST(rank AS INTEGER) AS rank, song_id, plays,
+       (SELECT CAST(p.rank AS INTEGER) FROM c p WHERE p.song_id = c.song_id AND p.week = c.week - 7) AS previous_rank,
+       CAST(min(rank) OVER h AS INTEGER) AS peak_rank, count(*) OVER h AS weeks_on_chart
+FROM c WINDOW h AS (PARTITION BY song_id ORDER BY week)
+"""
+
+
+def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many users listened in the last day, week and four weeks, for every date."""
+    path = new_scratch_dir(spark, "daily_listeners")
+    reach.add_daily_listeners(Tables(spark, data_dir).triplets, path)
+    return reach.recent_listeners(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import metrics, recommendation
 from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL, unit_hash_sql
+from playlens.session import scratch_root
 from playlens.sources.tables import Tables
 
 RATING_SEED = "12345"
@@ -58,3 +59,33 @@ def als_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of ALS predictions on test ratings, counting those it cannot score."""
     model, test = fitted(spark, data_dir)
     return metrics.rating_error(model.score(test))
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the top ten of the model, and of a most-popular list, hold songs the user played."""
+    scratch_root(spark)
+    pairs = ratings_with_split(spark, data_dir).select("user_id", "song_id", "split").distinct().checkpoint()
+    rated = pairs.where("split = 'train'").drop("split")
+    tests = pairs.where("split = 'test'").drop("split").join(rated.select("user_id").distinct(), "user_id", "left_semi").checkpoint()
+    users = tests.select("user_id").distinct()
+    listed = None
+    if users.first() is not None:
+        listed = fitted(spark, data_dir)[0].recommend_new(rated, users).select("user_id", "song_id")
+    return recommendation.hit_quality("model", tests.limit(0) if listed is None else listed, tests).union(
+        recommendation.hit_quality("popular", recommendation.popular_hits(rated, tests), tests)
+    )
+
+
+# The row of the most-popular list; the other one depends on the fitted model.
+POPULAR_HITS_SQL = f"""
+WITH s AS (SELECT DISTINCT user_id, song_id, split FROM ({ALS_HOLDOUT_SPLIT_SQL})),
+r AS (SELECT user_id, song_id FROM s WHERE split = 'train'),
+t AS (SELECT user_id, song_id FROM s WHERE split = 'test' AND user_id IN (SELECT user_id FROM r)),
+p AS (SELECT song_id, count(*) AS users FROM r GROUP BY 1),
+c AS (SELECT u.user_id, p.song_id, row_number() OVER (PARTITION BY u.user_id ORDER BY users DESC, p.song_id) AS rank
+      FROM (SELECT DISTINCT user_id FROM t) u CROSS JOIN p ANTI JOIN r ON r.user_id = u.user_id AND r.song_id = p.song_id),
+h AS (SELECT t.user_id, count(c.song_id) AS hits, count(*) AS songs
+      FROM t LEFT JOIN c ON c.user_id = t.user_id AND c.song_id = t.song_id AND rank <= 10 GROUP BY 1)
+SELECT 'popular' AS method, count(*) AS users, CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits,
+       sum(hits) / (10 * count(*)) AS precision, avg(hits / songs) AS recall FROM h
+"""

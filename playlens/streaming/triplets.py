@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from playlens.functions.dates import utc_day
 from playlens.operators import cleaning
 from playlens.operators.state import KeyedStateTable
 from playlens.schemas import schema
@@ -173,11 +174,6 @@ def song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, *
 DAILY_TOTALS_SCHEMA = schema("song_id string, day date, plays bigint, rows bigint")
 
 
-def utc_day(c: str = "logged_at") -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Running plays and rows per song and UTC day; a late report adds to its own day."""
     plays = valid_reports(reports).where(F.col("song_id").isNotNull())

@@ -72,6 +72,8 @@ CASES = [
     (evaluation.rating_error, evaluation.RATING_ERROR_SQL),
     (sampling.stratified_sample, sampling.STRATIFIED_SAMPLE_SQL),
     (sampling.train_test_split, sampling.TRAIN_TEST_SPLIT_SQL),
+    (listening.weekly_song_chart, listening.WEEKLY_SONG_CHART_SQL),
+    (catalog.resolve_track_genres, catalog.RESOLVE_TRACK_GENRES_SQL),
     (discovery.similar_tracks, discovery.SIMILAR_TRACKS_SQL),
     (discovery.songs_played_together, discovery.SONGS_PLAYED_TOGETHER_SQL),
     (recommendation.als_holdout_split, recommendation.ALS_HOLDOUT_SPLIT_SQL),
