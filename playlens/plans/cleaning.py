@@ -188,16 +188,22 @@ FROM f
 
 
 def upsert_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every report into a current-state table keyed by user and song.
+    """Each user's latest reported count per song, merged into a stored table."""
+    target = new_scratch_dir(spark, "play_counts")
+    merge_play_counts(spark, None, Tables(spark, data_dir).triplets, target)
+    return spark.read.parquet(target)
 
-    The table starts empty under the scratch folder; the merged state is
-    written as a new version and returned as read back.
-    """
-    from playlens.operators.state import KeyedStateTable
 
-    table = KeyedStateTable(spark, new_scratch_dir(spark, "play_count_state"))
-    table.merge(cleaning.upsert_reports(Tables(spark, data_dir).triplets))
-    return table.read()
+def merge_play_counts(spark: SparkSession, current: str | None, reports: DataFrame, target: str) -> None:
+    """Write the table at `current`, updated with new reports, to the new folder `target`.
+
+    The latest report of a user and song wins, and of equally late ones the highest count.  So
+    merging the same reports again, or in any order, gives the same table.
+    """
+    updates = cleaning.upsert_reports(reports)
+    if current is not None:
+        updates = updates.unionByName(spark.read.parquet(current))
+    cleaning.latest_counts(updates).write.mode("errorifexists").parquet(target)
 
 
 UPSERT_PLAY_COUNTS_SQL = f"""
@@ -213,15 +219,21 @@ def export_clean_triplets_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return the folder read back under the declared schema."""
     path = new_scratch_dir(spark, "clean_triplets_csv")
     export_plays(clean_triplets_frame(spark, data_dir), path)
-    return read_delimited(spark, path, EXPORT_SCHEMA)
+    return read_delimited(spark, path, EXPORT_SCHEMA, line_breaks=True)
 
 
+EXPORT_ROWS_PER_FILE = 1_000_000
 EXPORT_SCHEMA = "user_id string, song_id string, play_count bigint"
 
 
 def export_plays(plays: DataFrame, path: str) -> None:
-    """Write user_id, song_id, play_count as headerless CSV; fail if `path` exists."""
-    write_delimited(plays.select("user_id", "song_id", "play_count"), path, mode="errorifexists")
+    """Write user_id, song_id, play_count as headerless CSV; fail if `path` exists.
+
+    A file that may hold line breaks is read by one task, so files have a limit of rows.
+    """
+    write_delimited(
+        plays.select("user_id", "song_id", "play_count"), path, mode="errorifexists", rows_per_file=EXPORT_ROWS_PER_FILE
+    )
 
 
 EXPORT_CLEAN_TRIPLETS_CSV_SQL = f"""

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators.state import KeyedStateTable
+from playlens.operators.cleaning import latest_counts
 from playlens.plans.common import COUNT_SQL
 from playlens.session import new_scratch_dir
 from playlens.sources.tables import Tables
 from playlens.streaming import triplets
-from playlens.streaming.batchlog import BatchLog
+from playlens.streaming.updates import latest_batch, read_updates
 
 
 def run_clean_stream(spark: SparkSession, data_dir: str, base: str, max_files_per_trigger: int | None = None) -> None:
@@ -35,37 +35,35 @@ def stream_clean_triplets(spark: SparkSession, data_dir: str, max_files: int | N
 def stream_song_play_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running plays and rows per song from the report stream."""
     base = new_scratch_dir(spark, "stream_song_play_totals")
-    log = BatchLog(spark, f"{base}/updates")
     reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"), max_files)
-    triplets.song_totals_stream(reports, log, f"{base}/checkpoint").awaitTermination()
-    return triplets.current_rows(log, triplets.SONG_TOTALS_SCHEMA, ["song_id"])
+    triplets.song_totals_stream(reports, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    return latest_batch(["song_id"])(read_updates(spark, f"{base}/updates", triplets.SONG_TOTALS_SCHEMA))
 
 
 def stream_user_play_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running plays, rows and distinct songs per user from the report stream."""
     base = new_scratch_dir(spark, "stream_user_play_totals")
-    log = BatchLog(spark, f"{base}/updates")
     reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"), max_files)
-    triplets.pair_totals_stream(reports, log, f"{base}/checkpoint").awaitTermination()
-    pairs = triplets.current_rows(log, triplets.PAIR_TOTALS_SCHEMA, ["user_id", "song_id"])
+    triplets.pair_totals_stream(reports, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    pairs = latest_batch(["user_id", "song_id"])(read_updates(spark, f"{base}/updates", triplets.PAIR_TOTALS_SCHEMA))
     return triplets.user_totals_from_pairs(pairs)
 
 
 def stream_daily_song_plays(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Running plays and rows per song and UTC day from the report stream."""
     base = new_scratch_dir(spark, "stream_daily_song_plays")
-    log = BatchLog(spark, f"{base}/updates")
     reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"), max_files)
-    triplets.daily_song_totals_stream(reports, log, f"{base}/checkpoint").awaitTermination()
-    return triplets.current_rows(log, triplets.DAILY_TOTALS_SCHEMA, ["song_id", "day"])
+    triplets.daily_song_totals_stream(reports, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    return latest_batch(["song_id", "day"])(read_updates(spark, f"{base}/updates", triplets.DAILY_TOTALS_SCHEMA))
 
 
 def stream_upsert_play_counts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Apply the report stream to the current-state table of latest counts."""
     base = new_scratch_dir(spark, "stream_upsert_play_counts")
     reports = triplets.report_stream(spark, Tables(spark, data_dir).path("listen_triplets"), max_files)
-    triplets.latest_counts_stream(reports, f"{base}/state", f"{base}/checkpoint").awaitTermination()
-    return KeyedStateTable(spark, f"{base}/state").read()
+    triplets.latest_counts_stream(reports, f"{base}/updates", f"{base}/checkpoint").awaitTermination()
+    latest_counts(read_updates(spark, f"{base}/updates", triplets.COUNTS_SCHEMA)).write.parquet(f"{base}/current")
+    return spark.read.parquet(f"{base}/current")
 
 
 STREAM_SONG_PLAY_TOTALS_SQL = f"""

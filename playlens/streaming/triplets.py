@@ -6,11 +6,10 @@ dropped; every job is restartable from its checkpoint.
 
 * Cleaning appends to two file sinks (clean plays and quarantine), which are
   exactly-once through their own commit logs.
-* Upserts merge each micro-batch into the current-state table.  The merge gives
-  the same table however often a batch is repeated, so no stream state is kept.
-* Totals keep their aggregation state in Spark's checkpointed
-  state store and write each micro-batch's updated keys to a BatchLog; the
-  current table is, per key, the row of the latest batch.
+* Upserts add each micro-batch's latest reports to a folder of updates.  The current
+  table is the latest report per key, so no stream state is kept.
+* Totals keep their aggregation state in Spark's checkpointed state store and add the
+  keys that a micro-batch changed.  The current table is, per key, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -21,18 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from playlens.functions.dates import utc_day
 from playlens.operators import cleaning
-from playlens.operators.state import KeyedStateTable
 from playlens.schemas import schema
 from playlens.session import RECOMMENDED_CONF
 from playlens.sources.tables import INPUT_SCHEMAS
-from playlens.streaming.batchlog import BatchLog
+from playlens.streaming.updates import add_updates, create_updates
 
-# Batches after which a log of updates gets a snapshot.
-COMPACT_EVERY = 20
 STATE_STORE_CONF = (
     "spark.sql.streaming.stateStore.providerClass",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
@@ -100,59 +96,27 @@ def start_totals_stream(
     reports: DataFrame,
     keys: Sequence[str | Column],
     aggregations: Sequence[Column],
-    log: BatchLog,
+    updates: str,
     schema: StructType,
     checkpoint_dir: str,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep running aggregates per key in the state store; log updated keys.
+    """Keep running aggregates per key in the state store; add changed keys to `updates`.
 
-    Each micro-batch emits only the keys it changed (update mode), tagged
-    with the batch id, so the log grows with the changes, not the table.
-    Every COMPACT_EVERY batches the log gets a snapshot, so readers never
-    go through more batches than that.
+    Each micro-batch emits only the keys it changed (update mode), so the folder grows
+    with the changes, not with the table.
     """
-    keep_state_on_disk(reports.sparkSession)
+    spark = reports.sparkSession
+    keep_state_on_disk(spark)
+    create_updates(spark, updates, schema)
     agg = reports.groupBy(*keys).agg(*aggregations)
-    names = schema.fieldNames()[: len(keys)]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            compact_log(log, schema, names)
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = agg.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: add_updates(batch, updates, batch_id)
+    ).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
-def current_rows(log: BatchLog, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Per key, the values logged by the latest batch."""
-    logged = log.read(StructType([*schema.fields, StructField("_batch", LongType(), True)]))
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_latest")
-    return logged.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
-
-
-def compact_log(log: BatchLog, schema: StructType, keys: Sequence[str]) -> int | None:
-    """Snapshot the current rows of a totals or upsert log (see BatchLog.compact).
-
-    Safe to run beside a live stream: the snapshot covers the batches
-    committed when it starts, and later batches are read after it.
-    """
-    batches = log.committed_attempts("batch")
-    if not batches:
-        return None
-    last = max(batches)
-    logged = log.read(StructType([*schema.fields, StructField("_batch", LongType(), True)])).where(F.col("_batch") <= last)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*values, F.col("_batch")), F.col("_batch")).alias("_latest")
-    current = logged.groupBy(*keys).agg(latest).select(
-        *keys, *[F.col(f"_latest.{v}").alias(v) for v in values], F.col("_latest._batch").alias("_batch")
-    )
-    return log.compact(current, last)
-
-
 def valid_reports(reports: DataFrame) -> DataFrame:
     """Reports with a valid count (at least 1), typed."""
     return cleaning.valid_plays(reports)
@@ -162,35 +126,35 @@ SONG_TOTALS_SCHEMA = schema("song_id string, plays bigint, rows bigint")
 PAIR_TOTALS_SCHEMA = schema("user_id string, song_id string, plays bigint, rows bigint")
 
 
-def song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def song_totals_stream(reports: DataFrame, updates: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
     plays = valid_reports(reports).where(F.col("song_id").isNotNull())
     return start_totals_stream(
         plays, ["song_id"],
         [F.sum("play_count").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("rows")],
-        log, SONG_TOTALS_SCHEMA, checkpoint_dir, **trigger,
+        updates, SONG_TOTALS_SCHEMA, checkpoint_dir, **trigger,
     )
 
 
 DAILY_TOTALS_SCHEMA = schema("song_id string, day date, plays bigint, rows bigint")
 
 
-def daily_song_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def daily_song_totals_stream(reports: DataFrame, updates: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Running plays and rows per song and UTC day; a late report adds to its own day."""
     plays = valid_reports(reports).where(F.col("song_id").isNotNull())
     return start_totals_stream(
         plays, ["song_id", utc_day().alias("day")],
         [F.sum("play_count").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("rows")],
-        log, DAILY_TOTALS_SCHEMA, checkpoint_dir, **trigger,
+        updates, DAILY_TOTALS_SCHEMA, checkpoint_dir, **trigger,
     )
 
 
-def pair_totals_stream(reports: DataFrame, log: BatchLog, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def pair_totals_stream(reports: DataFrame, updates: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Running plays and rows per (user, song); distinct songs per user follow
     from the pair table, since streaming aggregation has no distinct count."""
     return start_totals_stream(
         valid_reports(reports), ["user_id", "song_id"],
         [F.sum("play_count").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("rows")],
-        log, PAIR_TOTALS_SCHEMA, checkpoint_dir, **trigger,
+        updates, PAIR_TOTALS_SCHEMA, checkpoint_dir, **trigger,
     )
 
 
@@ -202,22 +166,18 @@ def user_totals_from_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+COUNTS_SCHEMA = schema("user_id string, song_id string, play_count bigint, logged_at timestamp")
+
+
 def latest_counts_stream(
-    reports: DataFrame,
-    root: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    interval: str | None = None,
-    buckets: int | None = None,
+    reports: DataFrame, updates: str, checkpoint_dir: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge each micro-batch into the current-state table at `root`.
+    """Add each micro-batch's latest report per user and song to `updates`.
 
-    The table holds, per (user, song), the report with the latest logged_at
-    (ties: higher count).
+    `cleaning.latest_counts` over all updates gives the current table.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        KeyedStateTable(batch.sparkSession, root, buckets).merge(batch)
-
-    writer = cleaning.upsert_reports(reports).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    create_updates(reports.sparkSession, updates, COUNTS_SCHEMA)
+    writer = cleaning.upsert_reports(reports).writeStream.foreachBatch(
+        lambda batch, batch_id: add_updates(cleaning.latest_counts(batch), updates, batch_id)
+    ).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 from playlens.operators import cleaning
-from playlens.operators.state import KeyedStateTable
+from playlens.plans.cleaning import merge_play_counts
 
 T0 = datetime.datetime(2026, 1, 5, 0, 0, 0)
 # Made-up 18-character song and track IDs.
@@ -61,19 +61,16 @@ def test_latest_counts_prefers_later_then_higher(spark):
 
 def test_merge_is_idempotent_and_order_free(spark, workdir):
     later = T0 + datetime.timedelta(days=1)
-    first = reports(spark, [("u", "s", 5, later), ("u", "t", 2, T0)])
-    second = reports(spark, [("u", "s", 9, T0), ("u", "t", 3, later)])
-    a = KeyedStateTable(spark, f"{workdir}/a")
-    a.merge(first)
-    a.merge(second)
-    a.merge(second)
-    b = KeyedStateTable(spark, f"{workdir}/b")
-    b.merge(second)
-    b.merge(first)
-    want = [("u", "s", 5, later), ("u", "t", 3, later)]
-    assert sorted(tuple(r) for r in a.read().collect()) == want
-    assert sorted(tuple(r) for r in b.read().collect()) == want
-    assert a.latest_version() == 3
+    columns = "user_id string, song_id string, play_count string, logged_at timestamp"
+    first = spark.createDataFrame([("u", "s", " 5", later), ("u", "t", "2", T0), ("u", None, "2", T0)], columns)
+    second = spark.createDataFrame([("u", "s", "9", T0), ("u", "t", "3", later), ("u", "t", "n/a", later)], columns)
+    for name, order in (("a", (first, second, second)), ("b", (second, first))):
+        table = None
+        for step, part in enumerate(order):
+            target = f"{workdir}/{name}{step}"
+            merge_play_counts(spark, table, part, target)
+            table = target
+        assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == [("u", "s", 5, later), ("u", "t", 3, later)]
 
 
 def test_dedupe_treats_nulls_as_equal(spark):

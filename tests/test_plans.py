@@ -29,20 +29,3 @@ def test_cleaning_stays_in_the_jvm(spark, sf001):
         plan = physical(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan
-
-
-def test_state_merge_moves_only_the_new_reports(spark, sf001, workdir):
-    from playlens.operators.cleaning import upsert_reports
-    from playlens.operators.state import KeyedStateTable
-    from playlens.sources.tables import Tables
-
-    reports = upsert_reports(Tables(spark, sf001).triplets)
-    table = KeyedStateTable(spark, f"{workdir}/state", buckets=16)
-    table.merge(reports)
-    merged, version, buckets = table.merged(reports)
-    plan = physical(merged)
-    assert (version, buckets) == (2, 16)
-    assert "Bucketed: true" in plan
-    # The state is not moved, and the new reports of a pair are combined before their first move.
-    assert "Exchange" not in plan[plan.index("Join"):plan.index("playlens_state_")]
-    assert "partial_max" in plan[plan.rindex("Exchange hashpartitioning"):]

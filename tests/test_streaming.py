@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from playlens.operators import cleaning, listening
 from playlens.plans import cleaning as cleaning_jobs
-from playlens.operators.state import KeyedStateTable
 from playlens.sources.tables import Tables
 from playlens.streaming import triplets as streams
-from playlens.streaming.batchlog import BatchLog
+from playlens.streaming.updates import add_updates, create_updates, latest_batch, read_updates, write_snapshot
 
 
 def rows(df):
@@ -73,78 +72,56 @@ def test_clean_stream_restarts_without_loss_or_duplicates(spark, sf0001, workdir
 def test_totals_and_upsert_streams_survive_restart(spark, sf0001, workdir):
     files, arrivals = split_into_files(spark, sf0001, workdir)
     arrive(files, arrivals, 0, 1)
-    song_log = BatchLog(spark, f"{workdir}/songs")
-    pair_log = BatchLog(spark, f"{workdir}/pairs")
 
     def run(available_now):
         reports = streams.report_stream(spark, arrivals, max_files_per_trigger=1)
         trigger = {"available_now": available_now, "interval": "200 milliseconds"}
         return [
-            streams.song_totals_stream(reports, song_log, f"{workdir}/cp_songs", **trigger),
-            streams.pair_totals_stream(reports, pair_log, f"{workdir}/cp_pairs", **trigger),
+            streams.song_totals_stream(reports, f"{workdir}/songs", f"{workdir}/cp_songs", **trigger),
+            streams.pair_totals_stream(reports, f"{workdir}/pairs", f"{workdir}/cp_pairs", **trigger),
             streams.latest_counts_stream(reports, f"{workdir}/latest", f"{workdir}/cp_latest", **trigger),
         ]
 
     for q in run(False):
         wait_for_batches(q, 1)
         q.stop()
+    # As if the next batch had been cut off while it was written: some of its rows are there already.
+    part = cleaning.latest_counts(cleaning.upsert_reports(spark.read.parquet(arrivals).limit(20)))
+    add_updates(part, f"{workdir}/latest", 1)
     arrive(files, arrivals, 1, len(files))
     for q in run(True):
         q.awaitTermination()
 
     typed = cleaning.valid_plays(Tables(spark, sf0001).triplets)
     want_songs = listening.song_totals(typed)
-    got_songs = streams.current_rows(song_log, streams.SONG_TOTALS_SCHEMA, ["song_id"])
+    got_songs = latest_batch(["song_id"])(read_updates(spark, f"{workdir}/songs", streams.SONG_TOTALS_SCHEMA))
     assert rows(got_songs) == rows(want_songs)
 
-    pairs = streams.current_rows(pair_log, streams.PAIR_TOTALS_SCHEMA, ["user_id", "song_id"])
+    pairs = latest_batch(["user_id", "song_id"])(read_updates(spark, f"{workdir}/pairs", streams.PAIR_TOTALS_SCHEMA))
     want_users = typed.groupBy("user_id").agg(
         F.sum("play_count").alias("plays"), F.count(F.lit(1)).alias("rows"), F.count_distinct("song_id").alias("songs"))
     assert rows(streams.user_totals_from_pairs(pairs)) == rows(want_users)
 
-    latest = KeyedStateTable(spark, f"{workdir}/latest").read()
+    latest = cleaning.latest_counts(read_updates(spark, f"{workdir}/latest", streams.COUNTS_SCHEMA))
     assert rows(latest) == rows(cleaning.latest_counts(cleaning.upsert_reports(Tables(spark, sf0001).triplets)))
 
 
-def test_batch_log_skips_a_committed_batch(spark, workdir):
-    log = BatchLog(spark, f"{workdir}/log")
-    df = spark.createDataFrame([(1,)], "x int")
-    log.write(df, 0)
-    log.write(df, 0)
-    log.write(df, 1)
-    assert log.read(df.schema).count() == 2
-
-
-def test_compacted_log_reads_the_same(spark, workdir):
-    log = BatchLog(spark, f"{workdir}/log")
-    schema = streams.SONG_TOTALS_SCHEMA
-    rows_by_batch = [[("a", 1, 1), ("b", 2, 1)], [("a", 5, 2)], [("c", 1, 1)]]
-    for batch_id, batch_rows in enumerate(rows_by_batch[:2]):
-        log.write(spark.createDataFrame(batch_rows, schema).withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-    before = rows(streams.current_rows(log, schema, ["song_id"]))
-    assert streams.compact_log(log, schema, ["song_id"]) == 1
-    assert rows(streams.current_rows(log, schema, ["song_id"])) == before
-    log.write(spark.createDataFrame(rows_by_batch[2], schema).withColumn("_batch", F.lit(2).cast("bigint")), 2)
-    assert rows(streams.current_rows(log, schema, ["song_id"])) == [("a", 5, 2), ("b", 2, 1), ("c", 1, 1)]
-    assert len(log.committed()) == 2
-
-
-def test_long_streams_snapshot_their_log(spark, sf0001, workdir, monkeypatch):
-    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
-    files, arrivals = split_into_files(spark, sf0001, workdir)
-    arrive(files, arrivals, 0, len(files))
-    log = BatchLog(spark, f"{workdir}/songs")
-    reports = streams.report_stream(spark, arrivals, max_files_per_trigger=1)
-    streams.song_totals_stream(reports, log, f"{workdir}/cp").awaitTermination()
-    assert log.committed_attempts("snapshot")
+def test_half_written_and_repeated_batches_do_no_harm(spark, workdir):
+    schema, path, now = streams.SONG_TOTALS_SCHEMA, f"{workdir}/updates", latest_batch(["song_id"])
+    create_updates(spark, path, schema)
+    assert now(read_updates(spark, path, schema)).count() == 0
+    batches = [[("a", 1, 1), ("b", 2, 1)], [("a", 5, 2), ("c", 3, 1)], [("c", 4, 2)]]
+    add_updates(spark.createDataFrame(batches[0], schema), path, 0)
+    add_updates(spark.createDataFrame(batches[1][:1], schema), path, 1)  # cut off after its first row
+    write_snapshot(read_updates(spark, path, schema), now, f"{workdir}/snapshot")
+    for batch in (1, 1, 2):
+        add_updates(spark.createDataFrame(batches[batch], schema), path, batch)
+    for snapshot in (None, f"{workdir}/snapshot"):
+        assert rows(now(read_updates(spark, path, schema, snapshot))) == [("a", 5, 2), ("b", 2, 1), ("c", 4, 2)]
+    plan = read_updates(spark, path, schema, f"{workdir}/snapshot")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan
+
+
+def test_state_of_streams_is_kept_on_disk(spark):
+    streams.keep_state_on_disk(spark)
     assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    got = streams.current_rows(log, streams.SONG_TOTALS_SCHEMA, ["song_id"])
-    assert rows(got) == rows(listening.song_totals(cleaning.valid_plays(Tables(spark, sf0001).triplets)))
-
-
-def test_repeated_upsert_batch_changes_nothing(spark, sf0001, workdir):
-    reports = cleaning.upsert_reports(Tables(spark, sf0001).triplets)
-    table = KeyedStateTable(spark, f"{workdir}/state")
-    table.merge(reports)
-    table.merge(reports.limit(50))
-    assert rows(table.read()) == rows(cleaning.latest_counts(reports))
