@@ -85,13 +85,16 @@ def exact_duplicates(documents: DataFrame, keep: str = "smallest", fan_in: int =
 
 def drop_exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents with one row for each different text, all columns as given."""
+    digest = "_digest"
+    while digest in documents.columns:
+        digest += "_"
     kept = exact_duplicates(documents, keep).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept_digest")
     )
-    signed = documents.withColumn("_digest", F.sha2(F.coalesce(F.col("text"), F.lit("")), 256))
-    same = signed["doc_id"].eqNullSafe(kept["_id"]) & (signed["_digest"] == kept["_digest"])
+    signed = documents.withColumn(digest, F.sha2(F.coalesce(F.col("text"), F.lit("")), 256))
+    same = signed["doc_id"].eqNullSafe(kept["_id"]) & (signed[digest] == kept["_kept_digest"])
     # Rows repeated as a whole match the same kept row; one of them stays.
-    return signed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return signed.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ hashed buckets, so the model has the same size for any corpus.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,10 @@ BUCKETS = 1 << 18
 # Labelled texts that the model is fitted on, at most (in expectation).
 FITTED_TEXTS = 20_000
 SWITCH_PENALTY = 24.0
-# A word moves the balance between two languages by this much at most.
+# A word moves the balance between two languages of its script by this much at most.
 WORD_LIMIT = 8.0
+# The score of a language that doesn't use a word's script: no switch is dear enough to accept it.
+OTHER_SCRIPT = -1e6
 # Languages use a script if at least this share of their letters is in it.
 SCRIPT_SHARE = 0.01
 
@@ -44,15 +47,13 @@ _STARTS = np.array(list(SCRIPT_STARTS))
 _SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
 _SCRIPT_OF_RANGE = np.array([_SCRIPTS.index(name) for name in SCRIPT_STARTS.values()])
 
-# Code points from here on count as no letters; only rare ideographs lie beyond.
-_KNOWN = 0x32000
 _LETTER: list[np.ndarray] = []
 
 
 def _letters() -> np.ndarray:
     """For each code point its lower-case letter, or 0 if it is none."""
     if not _LETTER:
-        lower = (chr(point).lower() if chr(point).isalpha() else "" for point in range(_KNOWN))
+        lower = (chr(point).lower() if chr(point).isalpha() else "" for point in range(sys.maxunicode + 1))
         _LETTER.append(np.array([ord(low[0]) if low else 0 for low in lower], dtype=np.uint32))
     return _LETTER[0]
 
@@ -71,7 +72,7 @@ class Words:
 def split_words(text: str | None) -> Words:
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     letters = np.zeros(len(points) + 2, dtype=np.uint32)
-    letters[1:-1] = _letters()[np.where(points < _KNOWN, points, 0)]
+    letters[1:-1] = _letters()[points]
     inside = letters > 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
@@ -95,8 +96,10 @@ class LanguageModel:
         usable = self.scripts[words.scripts]
         found = np.where(usable, found, -np.inf)
         best = found.max(axis=1, keepdims=True)
+        known = np.isfinite(best)
+        limited = np.maximum(found - np.where(known, best, 0), -WORD_LIMIT)
         # Words in a script that no language uses say nothing.
-        return np.where(np.isfinite(best), np.maximum(found - np.where(np.isfinite(best), best, 0), -WORD_LIMIT), 0.0)
+        return np.where(known, np.where(usable, limited, OTHER_SCRIPT), 0.0)
 
     def path(self, scores: np.ndarray, penalty: float) -> np.ndarray:
         """The best language for each word, when each switch costs the penalty."""

@@ -5,10 +5,11 @@ Beyond them, an assignment-aware reader turns a text into pairs of a name and a
 literal, as source code and configuration files write them:
 
     db_pass = "..."      "client-secret": "..."      export AUTH_KEY=...
+    key: str = b"..."    <db_pass>...</db_pass>      key = "..." + "..."
 
-A literal is scored by what its name says and by how random it looks.  A constant
-passes its literal on: after `key = "x7..."`, the line `api_secret = key` marks the
-literal of `key`.
+Strings may have a prefix, three quotes and escapes, and joined strings count as one.  A
+literal is scored by what its name says and by how random it looks.  A constant passes its
+literal on: with `key = "x7..."` anywhere, the line `api_secret = key` marks the literal of `key`.
 
 The plain pattern for assigned secrets stops at the first character that it does not
 know.  The whole literal is then listed beside its span.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from math import log2
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +46,22 @@ PLACEHOLDERS = {"changeme", "example", "placeholder", "undefined", "redacted", "
 LEAST_SCORE = 5
 LEAST_LENGTH = 8
 
+# A quoted string of source code: a prefix as in b"..." and three quotes are allowed, and escapes.
+_BODY = {quote: rf"[^{quote}\\\n]*+(?:\\.[^{quote}\\\n]*+)*+" for quote in "\"'"}
+_STRING = (
+    r"""(?:[rbuf]{1,2}(?=["']))?+(?:"{3}(?P<long>(?:(?!"{3})[^\\]|\\.)*+)"{3}|'{3}(?P<tall>(?:(?!'{3})[^\\]|\\.)*+)'{3}"""
+    rf"""|"(?P<double>{_BODY['"']})"|'(?P<single>{_BODY["'"]})')"""
+)
+# name = literal, "name": literal, name := literal, name: type = literal
 _PAIR = re.compile(
-    r"""(?<![\w.$-])["']?([A-Za-z_][\w.-]{0,80}+)["']?[ \t]*+(?::=|=>|[=:])[ \t]*+"""
-    r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"',;()<>{}\[\]]++))""",
-    re.ASCII,
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*+"""
+    r"""(?::[ \t]*+[A-Za-z_][\w.]*+(?:[<\[][\w.,| ]*+[>\]])?+\??[ \t]*+=(?![=>])|:=|=>|[=:])[ \t]*+"""
+    rf"""(?:(?i:{_STRING})|(?P<bare>[^\s"',;()<>{{}}\[\]]++))""",
+    re.ASCII | re.DOTALL,
 )
+# A further part of a joined string, as in "..." + "...".
+_JOINED = re.compile(rf"[ \t]*+(?:\+\s*+)?+(?i:{_STRING})", re.ASCII | re.DOTALL)
+_ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.:-]*+)>\s*+(?P<bare>[^<>\s]++)\s*+</(?P=name)>", re.ASCII)
 # The rest of a literal, by the quote that opens it.
 _REST = {
     '"': re.compile(r'(?:[^"\\\n]|\\.)*+(?=")'), "'": re.compile(r"(?:[^'\\\n]|\\.)*+(?=')"),
@@ -65,7 +78,7 @@ def name_score(name: str) -> int:
 
 def literal_score(literal: str) -> int:
     """How much a literal looks like a secret: 0 for words and placeholders, up to 4."""
-    if len(literal) < LEAST_LENGTH or " " in literal or literal.lower() in PLACEHOLDERS or "${" in literal:
+    if len(literal) < LEAST_LENGTH or len(literal.split()) > 1 or literal.lower() in PLACEHOLDERS or "${" in literal:
         return 0
     kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     if kinds < 2 or "://" in literal:
@@ -75,24 +88,49 @@ def literal_score(literal: str) -> int:
     return 1 + (entropy > 2.5) + (entropy > 3.3) + bool(re.search("[0-9]", literal))
 
 
+def _named_literals(text: str) -> Iterator[tuple[str, tuple[int, int], str, bool]]:
+    """Each name with the span and value of its literal, and whether that may be another name."""
+    if "=" in text or ":" in text:
+        for match in _PAIR.finditer(text):
+            start, end = match.span(match.lastgroup)
+            value = text[start:end]
+            if match.lastgroup != "bare":
+                after = match.end()
+                while more := _JOINED.match(text, after):
+                    value, end, after = value + more[more.lastgroup], more.end(more.lastgroup), more.end()
+            yield match["name"], (start, end), value, match.lastgroup == "bare"
+    if "</" in text:
+        for match in _ELEMENT.finditer(text):
+            yield match["name"], match.span("bare"), match["bare"], False
+
+
 def literal_spans(text: str) -> list[tuple[int, int]]:
-    """Spans of literals whose names, or the names they are passed on to, suggest a secret."""
-    if "=" not in text and ":" not in text:
-        return []
-    constants: dict[str, tuple[int, int]] = {}
-    found = set()
-    for match in _PAIR.finditer(text):
-        name = match[1]
-        group = next(k for k in (2, 3, 4) if match[k] is not None)
-        span = match.span(group)
-        if group == 4 and _IDENTIFIER.fullmatch(match[4]) and match[4] in constants:
-            span = constants[match[4]]
-        constants[name] = span
-        literal = text[slice(*span)]
+    """Spans of literals whose names, or the names they are passed on to, suggest a secret.
+
+    A name stands for the literal that it got last before, or else for one that it gets later.
+    """
+    constants: dict[str, tuple[tuple[int, int], str]] = {}
+    waiting, found = [], set()
+
+    def judge(name: str, span: tuple[int, int], value: str) -> None:
         named = name_score(name)
-        scored = named and literal_score(literal)
+        scored = named and literal_score(value)
         if scored and named + scored >= LEAST_SCORE:
             found.add(span)
+
+    for name, span, value, bare in _named_literals(text):
+        if bare and _IDENTIFIER.fullmatch(value):
+            if value in constants:
+                span, value = constants[value]
+            else:
+                waiting.append((name, value))
+        constants[name] = span, value
+        judge(name, span, value)
+    # From the end, so that a name passed on several times has its literal by then.
+    for name, other in reversed(waiting):
+        if other in constants:
+            constants[name] = constants[other]
+            judge(name, *constants[other])
     return sorted(found)
 
 

@@ -4,7 +4,7 @@ The ids come from the `tokenizers` library.  Its pre-tokenizers never join what
 stands on both sides of certain places, so a text can be cut there and each piece
 encoded by itself.  A worker remembers the ids of the pieces it has seen, which
 spares most of the work.  Tokenizers whose cuts are not known here encode whole
-texts.  The strings of special tokens count as ordinary text.
+texts.  The string of a special token inside a text becomes its id.
 """
 
 from __future__ import annotations
@@ -49,7 +49,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.cuts = _cuts(json.loads(self.tokenizer.to_str()))
         self.known: dict[str, bytes] = {}
 

@@ -292,3 +292,64 @@ def test_empty_tables_give_empty_results(spark):
         page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ):
         assert result.count() == 0
+
+
+SECRET = "x7Qp2mZr9Lw4Tt"  # made up for these tests
+
+
+@pytest.mark.parametrize("text,found", [
+    (f'auth_key: str = "{SECRET}"', SECRET), (f'const signingKey: string = "{SECRET}";', SECRET),
+    (f'key: Optional[str] = "{SECRET}"', SECRET), (f'db_pass = """{SECRET}"""', SECRET), (f'signingKey = b"{SECRET}"', SECRET),
+    ('db_pass = "ab\\"x7Qp2mZr9Lw4"', 'ab\\"x7Qp2mZr9Lw4'), (f"<db_pass>{SECRET}</db_pass>", SECRET),
+    (f'client_pwd = k\nn = 1\nk = "{SECRET}"', SECRET), (f'client_pwd = j\nj = k\nk = "{SECRET}"', SECRET),
+    ('auth_key = "x7Qp2mZr" + "9Lw4TtKk"', 'x7Qp2mZr" + "9Lw4TtKk'), ("part." * 30 + f"auth_key = '{SECRET}'", SECRET),
+])
+def test_literals_of_source_and_configuration_syntax(text, found):
+    assert [text[a:b] for a, b in secret_scan.literal_spans(text)] == [found]
+
+
+def test_plain_secrets_match_their_wording():
+    """The spans of the plain patterns against a scan that is written from their description."""
+    rng = random.Random(6)
+    pieces = ["password", "API_key", "Token", "=", ": ", "'", '"', " ", "abc", "Zz9+/", "AKIA", "B2C3D4E5F6", "0af3", "deadbeef12", "\n", "é"]
+    for _ in range(300):
+        text = "".join(rng.choices(pieces, k=25))
+        spans = []
+        at = 0
+        while at < len(text):
+            head = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?", re.I | re.A).match(text, at)
+            end = head.end() if head else at
+            while head and end < len(text) and (text[end] in "+/_.=-" or text[end].isascii() and text[end].isalnum()):
+                end += 1
+            if head and end > head.end():
+                spans += [(at, 0, end)] * (end - head.end() >= 6)
+                at = end
+            else:
+                at += 1
+        for kind, pattern, least in ((1, "AKIA[A-Z0-9]+", 20), (2, "[0-9a-f]+", 24)):
+            spans += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+        assert secret_scan.secret_spans(text)[0] == sorted(spans)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_special_tokens_in_a_text_get_their_ids(name):
+    path = tokenizer_file(name)
+    whole, own = Tokenizer.from_file(path), TextEncoder(path)
+    texts = ["a<|endoftext|>b", "one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "x <|endoftext| y", " <|startoftext|>end"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)] == [
+        whole.encode(text, add_special_tokens=False).ids for text in texts
+    ]
+
+
+def test_scripts_rule_out_languages(spark):
+    rows = [("en", "the cat and the dog sat on the mat "), ("ru", "кошка и собака сидят здесь на полу ")] * 5
+    model = language_spans.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    mixed = rows[0][1] * 10 + "кошка и собака сидят " + rows[0][1] * 10
+    assert [lang for _, _, lang in model.label(mixed)[2]] == ["en", "ru", "en"]
+    assert model.label("\U000323af\U00031350")[0] != language_spans.UNKNOWN  # rare ideographs are letters too
+
+
+def test_exact_duplicates_keep_columns_with_clashing_names(spark):
+    rows = [(1, "a", "x", 5), (2, "a", "y", 6), (3, None, "z", 7)]
+    kept = exact_duplicates.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _digest string, _id int"))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a", "x", 5), (3, None, "z", 7)]
