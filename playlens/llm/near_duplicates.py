@@ -13,9 +13,13 @@ Two texts with a similarity of exactly 0.75 share a table key with a probability
 **Whole groups without pair tables.**  Texts with equal sets count as one.  Keys
 that one text alone has are dropped before table keys are formed, so most texts
 leave early.  Texts that share a key meet in one group, and groups with the same
-members are compared once.  A group is dealt to blocks of 512 texts, and every pair
-of blocks is compared exactly on the full sets.  A comparison returns links that
+members are compared once, exactly and on the full sets.  A comparison returns links that
 connect what is alike, at most one for each text, and never the pairs themselves.
+
+A group of more than 512 texts is dealt to blocks, and at first each block is compared with
+itself only.  That connects large groups of copies at the cost of two rows for each text.
+Then the texts outside a group's largest component are compared with all others of the
+group, so no link is missed.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm.components import components
@@ -146,10 +150,11 @@ def _crowded(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(shared, key, "left_semi")
 
 
-def candidate_groups(signatures: DataFrame) -> DataFrame:
-    """Groups of texts that share a table key: `doc_id`, `group`, in blocks.
+def shared_keys(signatures: DataFrame) -> DataFrame:
+    """Texts that share table keys: `doc_id`, `key` and `texts`, the texts with that key.
 
-    `signatures` has a doc_id for each different set, with its keys in a and b.
+    `signatures` has a doc_id for each different set, with its keys in a and b.  Of keys
+    with the same texts one stays.
     """
     first = stored(_crowded(signatures.select("doc_id", F.explode("a").alias("key")), "key"), "first-keys")
     tables = first.join(signatures.select("doc_id", "b"), "doc_id").select(
@@ -164,14 +169,51 @@ def candidate_groups(signatures: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("second_name"),
     )
     groups = stored(named.groupBy("texts", "name", "second_name").agg(F.min("key").alias("key")), "groups")
-    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
-    dealt = hot_join(members, groups.select("key", blocks.alias("blocks")), "key", spread_by="doc_id").withColumn(
-        "own", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("blocks")).cast("int")
+    return stored(hot_join(members, groups.select("key", "texts"), "key", spread_by="doc_id"), "key-groups")
+
+
+def _blocks(texts: str | Column) -> Column:
+    return F.ceil((F.col(texts) if isinstance(texts, str) else texts) / BLOCK_TEXTS).cast("int")
+
+
+def own_blocks(members: DataFrame) -> DataFrame:
+    """The groups of the first round: `doc_id` and `group`, at most two for each text and key.
+
+    A key of up to BLOCK_TEXTS texts is one group.  The texts of a larger one are dealt to
+    blocks twice, so that texts which are alike get connected across blocks.
+    """
+    deals = F.explode(F.when(F.col("texts") > BLOCK_TEXTS, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    block = F.pmod(F.xxhash64("doc_id", F.col("deal") + 2), _blocks("texts"))
+    return members.withColumn("deal", deals).select("doc_id", F.xxhash64("key", "deal", block).alias("group"))
+
+
+def open_blocks(members: DataFrame, connected: DataFrame) -> DataFrame:
+    """The groups of the second round: what large keys hold that is not connected yet.
+
+    `connected` has node and component.  The texts in a key's largest component need no
+    comparison with each other, so their blocks meet only those of the other texts.
+    """
+    placed = stored(
+        members.where(F.col("texts") > BLOCK_TEXTS).join(connected, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", "key", F.coalesce("component", "doc_id").alias("component")
+        ),
+        "large-keys",
+    )
+    largest = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("inside"), F.sum("size").alias("texts")
+    ).where("inside < texts")
+    outer, inner = _blocks(F.col("texts") - F.col("inside")), _blocks("inside")
+    outside = F.col("component") != F.col("main")
+    dealt = hot_join(placed, largest, "key", spread_by="doc_id").select(
+        "doc_id", "key",
+        F.when(outside, F.pmod(F.xxhash64("doc_id", F.lit(4)), outer)).otherwise(
+            outer + F.pmod(F.xxhash64("doc_id", F.lit(4)), inner)
+        ).alias("own"),
+        F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)).alias("other"),
+    )
+    return dealt.where("own <> other").select(
+        "doc_id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group")
     )
-    # A block meets every other block once; with a single block it meets itself.
-    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where(
-        "blocks = 1 or own <> other"
-    ).select("doc_id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
 
 
 def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -196,10 +238,14 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
         ),
         "different-sets",
     )
-    groups = stored(candidate_groups(sets), "candidate-groups")
-    links = stored(_verified(ids, groups, similarity), "near-links")
+    members = shared_keys(sets)
+    links = stored(_verified(ids, stored(own_blocks(members), "own-blocks"), similarity), "near-links").select("a", "b")
+    if members.where(F.col("texts") > BLOCK_TEXTS).first() is not None:
+        rest = stored(open_blocks(members, components(links)), "open-blocks")
+        if rest.first() is not None:
+            links = links.union(stored(_verified(ids, rest, similarity), "open-links"))
     # Equal sets under different texts of one doc_id join through that doc_id.
-    linked = components(links.select("a", "b"))
+    linked = components(links)
     found = stored(
         sets.select("name", "doc_id").join(linked, F.col("doc_id") == F.col("node"), "left").select(
             "name", F.coalesce("component", "doc_id").alias("component")

@@ -353,3 +353,34 @@ def test_exact_duplicates_keep_columns_with_clashing_names(spark):
     rows = [(1, "a", "x", 5), (2, "a", "y", 6), (3, None, "z", 7)]
     kept = exact_duplicates.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _digest string, _id int"))
     assert sorted(map(tuple, kept.collect())) == [(1, "a", "x", 5), (3, None, "z", 7)]
+
+
+def test_large_groups_of_near_duplicates_in_blocks(spark, monkeypatch):
+    """Two families that share a key, more texts than a block holds, and a text that only one member is near to."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
+    base = prose(11, 100).split()
+    family = [base[:k] + ["w" + str(k)] + base[k + 1:] for k in range(0, 100, 3)]
+    drift = [base[:92 - 4 * k] + prose(50 + k, 4 * k + 4).split() for k in range(12)]
+    texts = [" ".join(words) for words in (*family, *drift, prose(12).split())]
+    sets = [shingles(text) for text in texts]
+    reach = list(range(len(texts)))
+    for _ in texts:
+        for a, one in enumerate(sets):
+            for b, two in enumerate(sets):
+                if 100 * len(one & two) >= 75 * len(one | two):
+                    reach[a] = reach[b] = min(reach[a], reach[b])
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(corpus(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == reach
+
+
+def test_a_large_group_of_copies_needs_few_rows(spark):
+    members = spark.range(80_000).selectExpr("id as doc_id", "7L as key", "80000L as texts")
+    groups = near_duplicates.own_blocks(members)
+    assert groups.count() == 160_000
+    assert groups.groupBy("group").count().agg(F.max("count")).first()[0] < 2 * near_duplicates.BLOCK_TEXTS
+    # Both deals together connect all blocks, so nothing is left for the second round.
+    connected = members.select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("component"))
+    assert near_duplicates.open_blocks(members, connected).count() == 0
+    # One text apart from the rest meets all of them, and they don't meet each other.
+    apart = connected.where("node <> 5")
+    assert near_duplicates.open_blocks(members, apart).count() == 80_000 - 1 + 157
