@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.text import bare_track_id
-from playlens.operators import classification, labels, metrics
+from playlens.operators import classification, labels, metrics, tuning
 from playlens.operators.sampling import split
 from playlens.operators.tables import all_finite, cast_columns, drop_columns
-from playlens.session import new_scratch_dir
+from playlens.session import new_scratch_dir, scratch_root
 from playlens.sources.tables import Tables
 
 FEATURES = labels.MODEL_FEATURES
@@ -96,6 +96,37 @@ def electronic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
+PENALTIES = (0.0, 0.01, 0.1, 0.3)
+
+
+def tune_electronic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalty and threshold of the Electronic classifier, chosen on the training rows alone.
+
+    Electronic tracks are rare, so at a threshold of one half hardly any is found.  Each
+    penalty gets the threshold with the best cross-validated F1.  Its model is then trained
+    on all training rows and tested on the held-out ones, which have no part in the choice.
+    """
+    scratch_root(spark)
+    train, test = (part.select("track_id", "features", "label").checkpoint() for part in electronic_split(spark, data_dir))
+    found = tuning.best_thresholds(tuning.held_out_scores(train, F.col("track_id"), PENALTIES, seed="folds").checkpoint())
+    choices = {row.penalty: row for row in found.collect()}
+    chosen = max(choices.values(), key=lambda row: (row.validation_f1, -row.penalty)).penalty
+    rows = []
+    for penalty, choice in sorted(choices.items()):
+        scored = classification.binary_scores(classification.fit_logistic(train, reg=penalty), test)
+        counts = _first(metrics.confusion_counts(scored.withColumn("prediction", (F.col("score") >= choice.threshold).cast("int"))))
+        tp, fp, fn = counts["tp"], counts["fp"], counts["fn"]
+        rows.append((
+            penalty, choice.threshold, choice.validation_f1, penalty == chosen, sum(counts.values()), tp + fn,
+            tp / (tp + fp) if tp + fp else None,
+            tp / (tp + fn) if tp + fn else None,
+            2 * tp / (2 * tp + fp + fn) if tp + fp + fn else None,
+        ))
+    schema = ("penalty double, threshold double, validation_f1 double, chosen boolean, test_rows bigint, "
+              "test_positives bigint, precision double, recall double, f1 double")
+    return spark.createDataFrame(rows, schema)
+
+
 def electronic_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression, random forest and decision tree on the same split."""
     train, test = electronic_split(spark, data_dir)

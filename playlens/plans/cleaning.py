@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import cleaning
+from playlens.operators.review import review_queue
 from playlens.plans.common import COUNT_SQL, SONG_CUT_SQL, TRACK_CUT_SQL
 from playlens.session import new_scratch_dir
 from playlens.sources.tables import INPUT_SCHEMAS, Tables
@@ -92,6 +93,25 @@ def effective_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 EFFECTIVE_MISMATCHES_SQL = f"SELECT * FROM ({EFFECTIVE_PAIRS_SQL}) WHERE song_id <> ''"
 
 
+def mismatch_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed song/track checks with both names, those that cost the most plays first."""
+    t = Tables(spark, data_dir)
+    return review_queue(t.triplets, t.mismatches, t.accepted)
+
+
+MISMATCH_REVIEW_QUEUE_SQL = f"""
+WITH e AS ({EFFECTIVE_MISMATCHES_SQL}),
+l AS (SELECT {SONG_CUT_SQL} AS song_id, {TRACK_CUT_SQL} AS track_id, substring(min(value), 48) AS names FROM sid_mismatches GROUP BY 1, 2),
+v AS (SELECT user_id, song_id, {COUNT_SQL} AS n FROM listen_triplets),
+p AS (SELECT song_id, CAST(sum(n) AS BIGINT) AS plays, count(DISTINCT user_id) AS listeners FROM v WHERE n >= 1 GROUP BY 1)
+SELECT row_number() OVER (ORDER BY coalesce(plays, 0) DESC, e.song_id, e.track_id) AS position, e.song_id, e.track_id,
+       trim(CASE WHEN contains(names, '!=') THEN substring(names, 1, strpos(names, '!=') - 1) ELSE names END, ' ') AS song_name,
+       trim(CASE WHEN contains(names, '!=') THEN substring(names, strpos(names, '!=') + 2) END, ' ') AS track_name,
+       coalesce(plays, 0) AS plays, coalesce(listeners, 0) AS listeners
+FROM e JOIN l ON e.song_id = l.song_id AND e.track_id = l.track_id LEFT JOIN p ON p.song_id = e.song_id
+"""
+
+
 def dedupe_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each exactly repeated report."""
     return cleaning.dedupe(Tables(spark, data_dir).triplets)

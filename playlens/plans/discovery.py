@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.operators.cleaning import clean_plays
 from playlens.operators.companions import played_together
 from playlens.operators.labels import MODEL_FEATURES, clean_track_ids
+from playlens.operators.light_listeners import songs_from_companions
 from playlens.operators.neighbours import nearest_rows, standardised
 from playlens.operators.recommendation import frequent_ratings
 from playlens.operators.tables import all_finite
 from playlens.plans.common import BARE_TRACK_SQL, COUNT_SQL, SONG_CUT_SQL
+from playlens.plans.recommendation import ALS_HOLDOUT_SPLIT_SQL, ratings_with_split
 from playlens.sources.tables import Tables
 
 
@@ -59,3 +62,29 @@ s AS (SELECT c.*, common / (a.listeners + b.listeners - common) AS similarity
 k AS (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY similarity DESC, common DESC, similar_song_id) AS rank FROM s)
 SELECT song_id, CAST(rank AS INTEGER) AS rank, similar_song_id, common, similarity FROM k WHERE rank <= 10
 """
+
+
+def songs_for_light_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten songs for every user without a rating that the recommender learns from."""
+    t = Tables(spark, data_dir)
+    plays = clean_plays(t.triplets, t.mismatches).where("song_id is not null and user_id is not null")
+    recommended = ratings_with_split(spark, data_dir).where("split = 'train'").select("user_id")
+    light = plays.select("user_id").distinct().join(recommended, "user_id", "left_anti")
+    return songs_from_companions(plays, light, songs_played_together(spark, data_dir))
+
+
+SONGS_FOR_LIGHT_LISTENERS_SQL = f"""
+WITH v AS (SELECT user_id, song_id, {COUNT_SQL} AS n FROM listen_triplets WHERE song_id IS NOT NULL AND user_id IS NOT NULL),
+p AS (SELECT * FROM v WHERE n >= 1 AND NOT EXISTS (SELECT 1 FROM sid_mismatches m WHERE {SONG_CUT_SQL} = v.song_id)),
+trained AS (SELECT DISTINCT user_id FROM ({ALS_HOLDOUT_SPLIT_SQL}) WHERE split = 'train'),
+u AS (SELECT DISTINCT user_id FROM p WHERE user_id NOT IN (SELECT user_id FROM trained)),
+o AS (SELECT DISTINCT user_id, song_id FROM p SEMI JOIN u USING (user_id)),
+s AS (SELECT song_id, sum(n) AS plays FROM p GROUP BY 1),
+t AS ({SONGS_PLAYED_TOGETHER_SQL}),
+g AS (SELECT o.user_id, t.similar_song_id AS song_id, sum(11 - t.rank) AS points FROM o JOIN t ON t.song_id = o.song_id GROUP BY 1, 2),
+c AS (SELECT u.user_id, s.song_id, s.plays, coalesce(g.points, 0) AS points FROM u CROSS JOIN s
+      LEFT JOIN g ON g.user_id = u.user_id AND g.song_id = s.song_id
+      ANTI JOIN o ON o.user_id = u.user_id AND o.song_id = s.song_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY points DESC, plays DESC, song_id) AS rank FROM c)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, song_id, CAST(points AS BIGINT) AS points FROM r WHERE rank <= 10
+"""

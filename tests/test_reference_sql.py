@@ -74,6 +74,8 @@ CASES = [
     (sampling.train_test_split, sampling.TRAIN_TEST_SPLIT_SQL),
     (listening.weekly_song_chart, listening.WEEKLY_SONG_CHART_SQL),
     (catalog.resolve_track_genres, catalog.RESOLVE_TRACK_GENRES_SQL),
+    (cleaning.mismatch_review_queue, cleaning.MISMATCH_REVIEW_QUEUE_SQL),
+    (discovery.songs_for_light_listeners, discovery.SONGS_FOR_LIGHT_LISTENERS_SQL),
     (discovery.similar_tracks, discovery.SIMILAR_TRACKS_SQL),
     (discovery.songs_played_together, discovery.SONGS_PLAYED_TOGETHER_SQL),
     (recommendation.als_holdout_split, recommendation.ALS_HOLDOUT_SPLIT_SQL),
