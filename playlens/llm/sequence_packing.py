@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.frames import map_batches, read_documents, stored
@@ -123,10 +123,31 @@ def _pack_part(capacity: int, turn: int):
     return pack
 
 
-def _packed(pieces: DataFrame, capacity: int, turn: int) -> DataFrame:
-    """Pack the rows (row, length) part by part; a part holds about PART_PIECES rows."""
+def _dealt(pieces: DataFrame, turn: int) -> DataFrame:
+    """The rows (row, length) with a random part for each; a part holds about PART_PIECES rows."""
     parts = -(-pieces.count() // PART_PIECES) or 1
-    dealt = pieces.select("row", "length", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(parts)).alias("part"))
+    return pieces.select("row", "length", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(parts)).alias("part"))
+
+
+def _dealt_in_order(pieces: DataFrame) -> DataFrame:
+    """The rows with a part for each PART_PIECES neighbours.
+
+    The upper bits of `row` number partitions and the lower 33 the rows of each, as
+    `monotonically_increasing_id` gives them.  Only one count for each partition is ordered.
+    """
+    placed = pieces.select(
+        "row", "length", F.shiftright("row", 33).alias("stretch"), F.col("row").bitwiseAND((1 << 33) - 1).alias("place")
+    )
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("stretch").agg(F.count("*").alias("size"))
+    starts = sizes.select("stretch", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(starts, "stretch").select(
+        "row", "length", F.floor((F.col("before") + F.col("place")) / PART_PIECES).alias("part")
+    )
+
+
+def _packed(dealt: DataFrame, capacity: int, turn: int) -> DataFrame:
+    """Pack the rows (row, length, part) part by part."""
     return stored(
         dealt.groupBy("part").applyInPandas(
             _pack_part(capacity, turn), "row long, length long, sequence_id long, offset long, released boolean"
@@ -135,19 +156,23 @@ def _packed(pieces: DataFrame, capacity: int, turn: int) -> DataFrame:
     )
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, in_order: bool = False) -> DataFrame:
     """A sequence for each piece: `row`, `sequence_id` and `offset`.
 
     `pieces` has a unique `row` and a `length` from 1 to `capacity`.  The pieces of a
     sequence stand one after the other without gaps, from offset 0.
+
+    With `in_order`, `row` comes from `monotonically_increasing_id`.  Neighbouring pieces then
+    share sequences, and sequence IDs follow the order of the rows.  Only the pieces that
+    are exchanged between parts leave their place; their sequences come last.
     """
-    current, settled = _packed(pieces, capacity, 0), []
+    current, settled = _packed(_dealt_in_order(pieces) if in_order else _dealt(pieces, 0), capacity, 0), []
     for turn in range(1, EXCHANGES + 1):
         released = current.where("released")
         before = released.select(F.count_distinct("sequence_id")).first()[0]
         if before < 2:
             break
-        again = _packed(released, capacity, turn)
+        again = _packed(_dealt(released, turn), capacity, turn)
         if again.select(F.count_distinct("sequence_id")).first()[0] >= before:
             break
         settled.append(current.where("not released"))
@@ -156,20 +181,26 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = True
+    documents: DataFrame,
+    tokenizer: str,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    with_ids: bool = True,
+    in_order: bool = False,
 ) -> DataFrame:
     """The pieces of all documents with their place: the columns of `document_pieces`,
     and sequence_id and offset.
 
     Needs the columns doc_id and text; others are ignored.  Repeated rows and rows
     without a doc_id are packed like all others.  An empty table gives an empty result.
+    With `in_order`, documents that stand near each other share sequences.
     """
     pieces = stored(
         document_pieces(documents, tokenizer, capacity, end_id, with_ids)
         .withColumn("row", F.monotonically_increasing_id()),
         "pieces",
     )
-    return pieces.join(pack(pieces.select("row", "length"), capacity), "row").drop("row")
+    return pieces.join(pack(pieces.select("row", "length"), capacity, in_order), "row").drop("row")
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:

@@ -172,9 +172,14 @@ def mix_sources(
 
 
 def mixed_documents(documents: DataFrame, max_passes: float = MAX_PASSES) -> DataFrame:
-    """The documents repeated as the mixture asks, with the columns as given."""
+    """The documents repeated as the mixture asks, with the columns as given, in training order.
+
+    Rows are sorted by block and place, and each partition holds a stretch of that order.
+    So every longer stretch of a written result has the target mixture.
+    """
     mixed = mix_sources(documents, max_passes=max_passes)
-    return mixed.select(*[F.col("document")[name].alias(name) for name in documents.columns])
+    ordered = mixed.repartitionByRange("block", "place").sortWithinPartitions("block", "place")
+    return ordered.select(*[F.col("document")[name].alias(name) for name in documents.columns])
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -384,3 +384,80 @@ def test_a_large_group_of_copies_needs_few_rows(spark):
     # One text apart from the rest meets all of them, and they don't meet each other.
     apart = connected.where("node <> 5")
     assert near_duplicates.open_blocks(members, apart).count() == 80_000 - 1 + 157
+
+
+def test_each_block_and_stretch_has_the_target_mixture(spark):
+    docs = corpus(spark, [prose(k, 50) for k in range(1200)]).selectExpr(
+        "* except (source)", "case when doc_id < 900 then 'big' when doc_id < 1199 then 'small' end source"
+    )
+    mixed = source_mixing.mix_sources(docs, max_passes=1.5, blocks=6).selectExpr("document.source", "block", "weight").collect()
+    weights = {r["source"]: r["weight"] for r in mixed}
+    rows = len(mixed)
+    for source in ("big", "small"):
+        # All documents are equally long, so documents stand for tokens.
+        held = np.bincount([r["block"] for r in mixed if r["source"] == source], minlength=6)
+        assert np.abs(held - weights[source] * rows / 6).max() <= 3
+    spark_order = [r["source"] for r in source_mixing.mixed_documents(docs).collect()]
+    for start in range(0, len(spark_order) - 400, 100):
+        assert spark_order[start:start + 400].count("small") / 400 == pytest.approx(weights["small"], abs=0.08)
+
+
+def packed_rows(spark, lengths, capacity, in_order):
+    rows = spark.createDataFrame([(k, n) for k, n in enumerate(lengths)], "row long, length long")
+    found = {}
+    for r in sequence_packing.pack(rows, capacity, in_order).collect():
+        found.setdefault(r["sequence_id"], []).append((r["offset"], r["row"]))
+    for own in found.values():
+        ends = np.cumsum([0, *(lengths[row] for _, row in sorted(own))])
+        assert [offset for offset, _ in sorted(own)] == ends[:-1].tolist() and ends[-1] <= capacity
+    assert sorted(row for own in found.values() for _, row in own) == list(range(len(lengths)))
+    return found
+
+
+def test_parts_with_gaps_exchange_pieces(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "PART_PIECES", 12)
+    rng = random.Random(2)
+    lengths = [rng.randint(20, 70) for _ in range(400)]
+    exchanged = len(packed_rows(spark, lengths, 100, False))
+    monkeypatch.setattr(sequence_packing, "EXCHANGES", 0)
+    assert exchanged < len(packed_rows(spark, lengths, 100, False))
+
+
+def test_neighbouring_pieces_share_sequences(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "PART_PIECES", 50)
+    monkeypatch.setattr(sequence_packing, "EXCHANGES", 0)
+    rng = random.Random(6)
+    found = packed_rows(spark, [rng.randint(1, 60) for _ in range(500)], 100, True)
+    parts = [{row // 50 for _, row in own} for _, own in sorted(found.items())]
+    assert all(len(part) == 1 for part in parts)
+    assert [min(part) for part in parts] == sorted(min(part) for part in parts)
+
+
+def test_forest_rejects_what_the_plain_rules_pass(spark):
+    # Made-up junk: different words, so no plain rule fails, but full of signs and digits.
+    good = [prose(k) for k in range(400)]
+    junk = [" ".join(word + "$%7|"[: 1 + (seed + k) % 4] * (seed % 5 + 1) for k, word in enumerate(prose(seed).split())) for seed in range(400, 420)]
+    labels = spark.createDataFrame([(k, int(k < 400)) for k in range(0, 420, 2)], "doc_id long, quality int")
+    rows = {r["doc_id"]: r for r in rule_outliers.rule_outliers(corpus(spark, [*good, *junk]), labels).collect()}
+    assert not any(r["base_failed"] for r in rows.values())
+    assert not any(rows[k]["kept"] for k in range(401, 420, 2))
+    assert np.mean([rows[k]["kept"] for k in range(1, 400, 2)]) > 0.9
+
+
+def test_text_view_teaches_the_metadata_view_a_new_source(spark):
+    # Made-up junk and prose.  The last two sources have no labels, so only labels lent by the text view tell them apart.
+    rows = []
+    for k in range(400):
+        bad = k % 2 == 1
+        text = " ".join(f"{word}$$$ junkword" for word in prose(k, 90).split()) if bad else prose(k, 90)
+        rows.append((k, text[:300], "en", ("old-" if k < 200 else "new-") + ("bad" if bad else "good")))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(k, 1 - k % 2, 0) for k in range(200)], "doc_id long, quality int, toxic int")
+
+    def by_metadata(rounds):
+        scores = cotraining.cotrained_scores(docs, labels, rounds).where("doc_id >= 200")
+        return {r["bad"]: r["score"] for r in scores.groupBy((F.col("doc_id") % 2).alias("bad")).agg(F.avg("metadata_score").alias("score")).collect()}
+
+    alone, taught = by_metadata(0), by_metadata(2)
+    assert alone[0] == pytest.approx(alone[1])
+    assert taught[0] > taught[1] + 0.2
