@@ -38,13 +38,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, those of small sources up to 1.5 times on average."""
+    """All documents, those of small sources up to 1.5 times on average, in training order."""
     return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of every document stands in training sequences."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+    """Where each piece of every document stands in training sequences that keep the mixture."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=False, in_order=True)
 
 
 STAGES = [
