@@ -5,6 +5,9 @@ An isolation forest splits these at random; documents that a few splits set apar
 from all others are anomalous.  Labelled documents say which statistics matter and
 set the threshold: it best tells bad documents from good ones while it keeps nearly
 all good ones.  Two plain rules also reject very short and very repetitive texts.
+
+Nothing is sampled.  The documents are dealt to the trees, which grow level by level:
+Spark finds the range of each statistic at every node, and only these ranges are collected.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ from pyspark.sql import functions as F
 
 from playlens.llm.frames import map_batches, read_documents, stored
 from playlens.llm.shingles import runs_of_words, text_bytes, word_bounds, word_hashes
+from playlens.operators.ordering import preceding_sums
 from playlens.sources.tables import table_path
 
+# Every tree gets TREE_ROWS rows at least, if there are so many.
 TREES, TREE_ROWS, TREE_DEPTH = 100, 256, 8
-# Labelled documents that the forest and the threshold are fitted on, at most (in expectation).
-FITTED_ROWS = 20_000
 # Share of good labelled documents that the threshold must keep.
 GOOD_KEPT = 0.99
 # A statistic counts if it orders a good and a bad document alike in this share of
@@ -31,6 +34,7 @@ TELLING = 0.3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Further counts that only the forest looks at.
 SHAPES = ("n_distinct_words", "n_upper", "n_digits", "n_marks", "n_lines")
+MEASURES = 8
 WINDOW = 5
 
 _BYTES = np.arange(256)
@@ -66,14 +70,9 @@ def rule_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
-def _base_failed(counts: np.ndarray) -> np.ndarray:
-    words, repeats = counts[:, 0], counts[:, COUNTS.index("n_repeat_words")]
-    return (words < 10) | (100 * repeats > 20 * words)
-
-
-def _measures(counts: np.ndarray) -> np.ndarray:
+def _measures(counts: tuple) -> np.ndarray:
     """What the forest splits on: ratios of the counts, so that length alone is no anomaly."""
-    words, chars, symbols, dup_lines, repeats, distinct, upper, digits, marks, lines = counts.T.astype(np.float64)
+    words, chars, symbols, dup_lines, repeats, distinct, upper, digits, marks, lines = np.array(counts, dtype=np.float64)
     per_word, per_char, per_line = np.maximum(words, 1), np.maximum(chars, 1), np.maximum(lines, 1)
     return np.column_stack([
         chars / per_word, symbols / per_word, dup_lines / per_line, repeats / per_word, upper / per_char,
@@ -83,82 +82,127 @@ def _measures(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Random trees in arrays: tree x node.  A leaf points to itself."""
+    """Random trees in arrays: tree x node.  The root is node 1, and node n splits into 2n and 2n + 1."""
 
     feature: np.ndarray
     cut: np.ndarray
-    below: np.ndarray
-    above: np.ndarray
+    splits: np.ndarray
     depth: np.ndarray
     usual: float
 
+    def nodes(self, rows: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The node that each row reaches in each of its trees."""
+        node = np.ones(trees.shape, dtype=np.int64)
+        for _ in range(TREE_DEPTH):
+            value = np.take_along_axis(rows, self.feature[trees, node], axis=1)
+            node = np.where(self.splits[trees, node], 2 * node + (value >= self.cut[trees, node]), node)
+        return node
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1: how easily splits set each row apart; about 0.5 is usual."""
-        tree = np.arange(len(self.feature))
-        node = np.zeros((len(rows), len(tree)), dtype=np.int64)
-        for _ in range(TREE_DEPTH):
-            value = np.take_along_axis(rows, self.feature[tree, node], axis=1)
-            node = np.where(value < self.cut[tree, node], self.below[tree, node], self.above[tree, node])
-        return 2.0 ** (-self.depth[tree, node].mean(axis=1) / self.usual)
+        trees = np.broadcast_to(np.arange(TREES), (len(rows), TREES))
+        return 2.0 ** (-self.depth[trees, self.nodes(rows, trees)].mean(axis=1) / self.usual)
 
 
-def _expected_depth(rows: int) -> float:
+def _expected_depth(rows: np.ndarray) -> np.ndarray:
     """The mean depth at which a random tree over so many rows finds one that isn't there."""
-    return 0.0 if rows < 2 else 2.0 * (np.log(rows - 1) + 0.5772156649) - 2.0 * (rows - 1) / rows
+    several = np.maximum(rows, 2)
+    return np.where(rows < 2, 0.0, 2.0 * (np.log(several - 1) + 0.5772156649) - 2.0 * (several - 1) / several)
 
 
-def fit_forest(rows: np.ndarray, seed: int = 1) -> IsolationForest:
-    """Grow TREES trees, each over TREE_ROWS random rows at most."""
+def grow_forest(counted: DataFrame, chosen: np.ndarray, seed: int = 1) -> IsolationForest:
+    """Grow TREES trees over all rows, which have a doc_id, the COUNTS and the SHAPES.
+
+    `chosen` are the places of the measures to split on.  Each row is dealt to one tree,
+    or to as many as it takes to give every tree TREE_ROWS rows.
+    """
     random = np.random.default_rng(seed)
-    size = 2 ** (TREE_DEPTH + 1)
-    feature = np.zeros((TREES, size), dtype=np.int64)
-    cut, depth = np.zeros((TREES, size)), np.zeros((TREES, size))
-    below = np.tile(np.arange(size), (TREES, 1))
-    above = below.copy()
-    taken = min(TREE_ROWS, len(rows))
-    for tree in range(TREES):
-        waiting = [(0, 0, rows[random.choice(len(rows), taken, replace=False)])]
-        free = 1
-        while waiting:
-            node, level, held = waiting.pop()
-            low, high = held.min(axis=0), held.max(axis=0)
-            varied = np.flatnonzero(high > low)
-            if level == TREE_DEPTH or len(held) < 2 or not len(varied):
-                depth[tree, node] = level + _expected_depth(len(held))
-                continue
-            chosen = random.choice(varied)
-            feature[tree, node], cut[tree, node] = chosen, random.uniform(low[chosen], high[chosen])
-            below[tree, node], above[tree, node] = free, free + 1
-            smaller = held[:, chosen] < cut[tree, node]
-            waiting += [(free, level + 1, held[smaller]), (free + 1, level + 1, held[~smaller])]
-            free += 2
-    return IsolationForest(feature, cut, below, above, depth, max(_expected_depth(taken), 1e-9))
-
-
-def fit_threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The lowest score to reject: it keeps GOOD_KEPT of the good rows and tells best from there up."""
-    if good.all() or not good.any():
+    count = counted.count()
+    shares = min(TREES, -(-TREES * TREE_ROWS // max(count, 1)))
+    shape = (TREES, 2 << TREE_DEPTH)
+    forest = IsolationForest(
+        np.zeros(shape, dtype=np.int64), np.zeros(shape), np.zeros(shape, dtype=bool), np.zeros(shape),
+        max(float(_expected_depth(np.array(count * shares / TREES))), 1e-9),
+    )
+    dealt = counted.select(F.pmod(F.xxhash64("doc_id"), F.lit(TREES)).alias("tree"), *COUNTS, *SHAPES)
+    names = [f"m{place}" for place in chosen]
+    for level in range(TREE_DEPTH + 1):
+
+        def reach(first: list, *counts: list, level: int = level) -> tuple:
+            """The rows at the nodes of this level, once for each of their trees."""
+            rows = _measures(counts)[:, chosen]
+            trees = (np.array(first)[:, None] + np.arange(shares)) % TREES
+            nodes = forest.nodes(rows, trees)
+            row, share = np.nonzero(nodes >= 1 << level)
+            return trees[row, share], nodes[row, share], *rows[row].T
+
+        ranges = map_batches(dealt, reach, "tree long, node long, " + ", ".join(f"{name} double" for name in names)).groupBy(
+            "tree", "node"
+        ).agg(
+            F.count("*").alias("held"), *(F.min(name).alias(f"low_{name}") for name in names),
+            *(F.max(name).alias(f"high_{name}") for name in names),
+        ).toPandas().sort_values(["tree", "node"])
+        tree, node = ranges["tree"].to_numpy(), ranges["node"].to_numpy()
+        low, high = (ranges[[f"{end}_{name}" for name in names]].to_numpy() for end in ("low", "high"))
+        forest.depth[tree, node] = level + _expected_depth(ranges["held"].to_numpy())
+        varied = high > low
+        split = np.flatnonzero(varied.any(axis=1)) if level < TREE_DEPTH else []
+        if not len(split):
+            break
+        tree, node = tree[split], node[split]
+        feature = np.argmax(random.random(varied[split].shape) * varied[split], axis=1)
+        forest.feature[tree, node] = feature
+        forest.cut[tree, node] = random.uniform(low[split, feature], high[split, feature])
+        forest.splits[tree, node] = True
+        forest.depth[tree, 2 * node] = forest.depth[tree, 2 * node + 1] = level + 1
+    return forest
+
+
+def _by_value(rows: DataFrame, value: str, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Good and bad rows for each value, and before it in ascending order."""
+    counts = rows.groupBy(*groups, value).agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")
+    )
+    return preceding_sums(counts, [value], ["good", "bad"], groups)
+
+
+def fit_threshold(scored: DataFrame) -> float:
+    """The score to reject from: it keeps GOOD_KEPT of the good rows and tells best from there up.
+
+    It lies halfway between the lowest known score to reject and the highest one to keep.
+    Needs the columns score and quality.  Without good and bad rows nothing is rejected.
+    """
+    counts = _by_value(scored, "score")
+    good, bad = counts.agg(F.sum("good"), F.sum("bad")).first()
+    if not good or not bad:
         return float("inf")
-    least = np.quantile(scores[good], GOOD_KEPT)
-    tried = np.unique(scores[scores > least])
-    if not len(tried):
+    told = F.col("before_good") / good - F.col("before_bad") / bad
+    tried = counts.where(F.col("before_good") >= GOOD_KEPT * good)
+    best = tried.agg(F.max(F.struct(told.alias("told"), (-F.col("score")).alias("lowest"))).alias("best")).first()["best"]
+    if not best:
         return float("inf")
-    caught = (scores[~good][None, :] >= tried[:, None]).mean(axis=1)
-    lost = (scores[good][None, :] >= tried[:, None]).mean(axis=1)
-    return float(tried[np.argmax(caught - lost)])
+    lowest = -best["lowest"]
+    return (lowest + counts.where(F.col("score") < lowest).agg(F.max("score")).first()[0]) / 2
 
 
-def telling_measures(measures: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """The measures that differ clearly between good and bad rows; all of them if none does."""
-    pairs = good.sum() * (~good).sum()
-    chosen = []
-    for place, values in enumerate(measures.T):
-        _, which, times = np.unique(values, return_inverse=True, return_counts=True)
-        ranks = (np.cumsum(times) - (times - 1) / 2)[which]
-        above = ranks[good].sum() - good.sum() * (good.sum() + 1) / 2
-        if pairs and abs(above / pairs - 0.5) >= TELLING:
-            chosen.append(place)
-    return np.array(chosen or range(measures.shape[1]))
+def telling_measures(labelled: DataFrame) -> np.ndarray:
+    """The measures that differ clearly between good and bad rows; all of them if none does.
+
+    Needs the COUNTS, the SHAPES and quality.
+    """
+
+    def values(quality: list, *counts: list) -> tuple:
+        rows = _measures(counts)
+        return np.tile(np.arange(MEASURES), len(rows)), rows.ravel(), np.repeat(quality, MEASURES)
+
+    measured = map_batches(labelled.select("quality", *COUNTS, *SHAPES), values, "place int, value double, quality int")
+    # Pairs in which the bad row has the greater value; equal values count half.
+    above = F.sum(F.col("bad") * (F.col("before_good") + F.col("good") / 2))
+    shares = _by_value(measured, "value", ("place",)).groupBy("place").agg(
+        (above / F.nullif(F.sum("good") * F.sum("bad"), F.lit(0))).alias("share")
+    )
+    chosen = [row["place"] for row in shares.where(F.abs(F.col("share") - 0.5) >= TELLING).collect()]
+    return np.array(sorted(chosen) or range(MEASURES))
 
 
 def rule_outliers(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -179,31 +223,27 @@ def rule_outliers(documents: DataFrame, labels: DataFrame) -> DataFrame:
         map_batches(
             documents.select(F.col("doc_id").cast("long"), "text"), count,
             "doc_id long, " + ", ".join(f"{name} long" for name in columns),
-        ),
+        ).withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")),
         "rule-counts",
     )
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    share = min(1.0, FITTED_ROWS / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)) + 1)
-    sample = counted.join(picked, "doc_id").orderBy("doc_id", *columns).select(*columns, "quality").toArrow()
-    forest, threshold, chosen = None, float("inf"), np.arange(0)
-    held = np.column_stack([sample[name].to_numpy() for name in columns]).astype(np.int64)
     # The forest judges what the plain rules let pass, so it learns from that.
-    passed = ~_base_failed(held)
-    if passed.any():
-        measures, good = _measures(held[passed]), sample["quality"].to_numpy()[passed] == 1
-        chosen = telling_measures(measures, good)
-        forest = fit_forest(measures[:, chosen])
-        threshold = fit_threshold(forest.scores(measures[:, chosen]), good)
-
-    def judge(doc_ids: list, *counts: list) -> tuple:
-        held = np.array(counts, dtype=np.int64).T
-        scores = forest.scores(_measures(held)[:, chosen]) if forest else np.zeros(len(held))
-        failed = _base_failed(held)
-        return doc_ids, *held.T[: len(COUNTS)], failed, scores, ~failed & (scores < threshold)
+    passed = counted.where(~F.col("base_failed"))
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    labelled = stored(passed.join(known, "doc_id").select("quality", *columns), "labelled-counts")
+    chosen = telling_measures(labelled)
+    forest = grow_forest(passed, chosen)
+
+    def score(quality: list, *counts: list) -> tuple:
+        return quality, forest.scores(_measures(counts)[:, chosen])
+
+    threshold = fit_threshold(map_batches(labelled, score, "quality int, score double"))
+
+    def judge(doc_ids: list, failed: list, *counts: list) -> tuple:
+        scores = forest.scores(_measures(counts)[:, chosen])
+        return doc_ids, *counts[: len(COUNTS)], failed, scores, ~np.array(failed) & (scores < threshold)
 
     return map_batches(
-        counted, judge,
+        counted.select("doc_id", "base_failed", *columns), judge,
         "doc_id long, " + ", ".join(f"{name} long" for name in COUNTS)
         + ", base_failed boolean, outlier_score double, kept boolean",
     )

@@ -444,6 +444,19 @@ def test_forest_rejects_what_the_plain_rules_pass(spark):
     assert np.mean([rows[k]["kept"] for k in range(1, 400, 2)]) > 0.9
 
 
+def test_forest_and_threshold_learn_from_every_row(spark):
+    # Of 30,000 rows a single one has symbols, so a forest that leaves out rows misses it.
+    columns = (*rule_outliers.COUNTS, *rule_outliers.SHAPES)
+    counts = [F.lit(40 if name == "n_words" else 0).cast("long").alias(name) for name in columns if name != "n_symbols"]
+    for odd in (7, 12_345, 29_999):
+        rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == odd, 30).otherwise(0).alias("n_symbols"), *counts)
+        forest = rule_outliers.grow_forest(rows, np.array([1]))
+        usual, unusual = forest.scores(np.array([[0.0], [30 / 40]]))
+        assert unusual > usual
+    scored = spark.range(30_000).select((F.col("id") / 30_000).alias("score"), (F.col("id") < 29_990).cast("int").alias("quality"))
+    assert rule_outliers.fit_threshold(scored) == pytest.approx(29_989.5 / 30_000, abs=1e-9)
+
+
 def test_text_view_teaches_the_metadata_view_a_new_source(spark):
     # Made-up junk and prose.  The last two sources have no labels, so only labels lent by the text view tell them apart.
     rows = []
