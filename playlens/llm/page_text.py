@@ -4,13 +4,16 @@ A page is cut into blocks of text.  Elements that are never part of an article,
 as menus and scripts, go by their tag or by what their class, id or role says.  If
 the page marks its article, the rest of the page goes too.
 
-Other pages need evidence from their neighbours.  The words of all pages of a host
+What is left still needs evidence from the neighbours of a page.  The words of all pages of a host
 form one long stream, and a suffix array over it would bring equal stretches
 together.  Here the suffixes are dealt by host and by their first eight words, which
 brings the same stretches together without one task per host.  Stretches that occur
 on several pages of the host are boilerplate and go, and the unique runs stay.  What
 counts is how many different texts stand around a stretch, so copies of a page, whole
 or with a few words changed, do not make its article boilerplate.
+
+Articles of a host may quote the same passage, so a marked article is cut more carefully.
+It loses only whole blocks, such as a call to subscribe, that stand in most articles of the host.
 """
 
 from __future__ import annotations
@@ -181,6 +184,20 @@ def block_stretches(block: str) -> np.ndarray:
     return runs_of_words(words, min(STRETCH, len(words)))
 
 
+def tiling_stretches(block: str) -> np.ndarray:
+    """The stretches that follow each other from the start of a block and cover it; none for a shorter block."""
+    stretches = block_stretches(block)
+    if len(block.split(" ")) < STRETCH:
+        return stretches[:0]
+    return stretches[[*range(0, len(stretches) - 1, STRETCH), len(stretches) - 1]]
+
+
+def unrepeated_blocks(blocks: list[str], repeated: set[int]) -> list[str]:
+    """The blocks without those that repeated stretches cover from start to end."""
+    tiles = [tiling_stretches(block).view(np.int64).tolist() for block in blocks]
+    return [block for block, own in zip(blocks, tiles) if not own or not repeated.issuperset(own)]
+
+
 def unique_runs(blocks: list[str], repeated: set[int]) -> list[str]:
     """The blocks without the words that repeated stretches cover."""
     kept = []
@@ -210,31 +227,29 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def parse(rows: list, page_ids: list, urls: list, htmls: list) -> tuple:
         found = [page_blocks(html) for html in htmls]
-        return (
-            rows, page_ids, urls, ["\n".join(blocks) if marked else None for blocks, marked in found],
-            [None if marked else blocks for blocks, marked in found],
-        )
+        return rows, page_ids, urls, [blocks for blocks, _ in found], [marked for _, marked in found]
 
     parsed = stored(
         map_batches(
             pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", "html"),
-            parse, "row long, page_id long, url string, text string, blocks array<string>",
+            parse, "row long, page_id long, url string, blocks array<string>, marked boolean",
         ),
         "page-blocks",
     )
-    marked = parsed.where("blocks is null").select("page_id", "url", "text")
-    found = _without_repeats(parsed.where("blocks is not null").select("row", "page_id", "url", "blocks"))
-    return marked.union(found).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+    articles = _without_repeats(parsed.where("marked").drop("marked"), articles=True)
+    others = _without_repeats(parsed.where("not marked").drop("marked"), articles=False)
+    return articles.union(others).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
-def _without_repeats(pages: DataFrame) -> DataFrame:
-    """The text of pages that mark no article, without stretches that their host repeats."""
+def _without_repeats(pages: DataFrame, articles: bool) -> DataFrame:
+    """The text of pages without what their host repeats: whole blocks of marked articles, or any stretches."""
+    stretches_of, unique = (tiling_stretches, unrepeated_blocks) if articles else (block_stretches, unique_runs)
 
     def stretch(rows: list, urls: list, blocks: list, texts: list) -> tuple:
         made = []
         for row, url, own, text in zip(rows, urls, blocks, texts):
             host = re.sub(r"^[a-z]+://|[/?#:].*$", "", (url or "").lower(), flags=re.DOTALL)
-            hashes = {each for block in own for each in block_stretches(block).view(np.int64).tolist()}
+            hashes = {each for block in own for each in stretches_of(block).view(np.int64).tolist()}
             made += [(row, host, each, text) for each in hashes]
         return tuple(zip(*made)) or ((), (), (), ())
 
@@ -242,13 +257,13 @@ def _without_repeats(pages: DataFrame) -> DataFrame:
         map_batches(
             pages.select("row", "url", "blocks", F.xxhash64("blocks")), stretch,
             "row long, host string, stretch long, around long",
-        ).select("row", "stretch", "around", F.xxhash64("host", "stretch").alias("suffix")),
+        ).select("row", "stretch", "around", F.xxhash64("host").alias("host"), F.xxhash64("host", "stretch").alias("suffix")),
         "page-stretches",
     )
 
     def rest(rows: list, blocks: list, stretches: list) -> tuple:
         """What is left of each page; nothing if it is too little to tell the page from its copies."""
-        left = [unique_runs(own, set(held)) for own, held in zip(blocks, stretches)]
+        left = [unique(own, set(held)) for own, held in zip(blocks, stretches)]
         sizes = [[sum(len(block.split(" ")) for block in each) for each in pair] for pair in zip(left, blocks)]
         return rows, [
             "\n".join(own) if kept >= OWN_SHARE * words else "" for own, (kept, words) in zip(left, sizes)
@@ -256,15 +271,18 @@ def _without_repeats(pages: DataFrame) -> DataFrame:
 
     rests = stored(
         map_batches(
-            pages.join(_repeated(suffixes), "row").select("row", "blocks", "repeated"), rest, "row long, own string"
-        ).select("row", F.xxhash64("own").alias("around")),
+            pages.join(_repeated(suffixes, articles), "row").select("row", "blocks", "repeated"), rest, "row long, own string"
+        ).select("row", F.xxhash64("own").alias("rest")),
         "page-rests",
     )
-    repeated = _repeated(stored(suffixes.drop("around").join(rests, "row"), "stretches-by-rest"))
+    # Pages without repeats still count among the texts of a host.
+    by_rest = suffixes.join(rests, "row", "left" if articles else "inner").withColumn("around", F.coalesce("rest", "around"))
+    # Once stored, its size is known, and a small table spares a shuffle of the texts.
+    repeated = stored(_repeated(stored(by_rest.drop("rest"), "stretches-by-rest"), articles), "repeated-stretches")
 
     def keep(page_ids: list, urls: list, blocks: list, stretches: list) -> tuple:
         return page_ids, urls, [
-            "\n".join(unique_runs(own, set(held or ()))) for own, held in zip(blocks, stretches)
+            "\n".join(unique(own, set(held or ()))) for own, held in zip(blocks, stretches)
         ]
 
     return map_batches(
@@ -273,13 +291,15 @@ def _without_repeats(pages: DataFrame) -> DataFrame:
     )
 
 
-def _repeated(suffixes: DataFrame) -> DataFrame:
-    """For each row, its stretches that PAGES different texts of the host stand around."""
-    shared = stored(
-        suffixes.select("suffix", "around").distinct().groupBy("suffix").agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= PAGES).select("suffix"),
-        "shared-stretches",
-    )
+def _repeated(suffixes: DataFrame, articles: bool) -> DataFrame:
+    """For each row, its stretches that PAGES different texts of the host stand around; of articles, also most texts."""
+    shared = suffixes.select("host", "suffix", "around").distinct().groupBy("host", "suffix").agg(
+        F.count("*").alias("pages")
+    ).where(F.col("pages") >= PAGES)
+    if articles:
+        texts = suffixes.select("host", "around").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+        shared = shared.join(texts, "host").where("2 * pages > texts")
+    shared = stored(shared.select("suffix"), "shared-stretches")
     return hot_join(suffixes, shared, "suffix", spread_by="row").groupBy("row").agg(
         F.collect_set("stretch").alias("repeated")
     )

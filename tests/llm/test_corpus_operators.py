@@ -280,6 +280,20 @@ def test_copies_of_a_page_keep_their_article(spark):
     assert len(found) == len(rows) and all(r["text"] == texts[r["page_id"]] for r in found)
 
 
+def test_marked_articles_lose_blocks_that_most_articles_of_the_host_hold(spark):
+    notice = "Subscribe to our weekly letter and never miss one of our new stories again"
+    quote = "this passage is quoted by a few of the articles on the host but not by most"
+    texts = {k: [prose(k, 40), *([quote] if k < 4 else []), "Sources"] for k in range(10)}
+    # Copies of one article, near and exact, are no evidence against their text.
+    texts |= {k: [prose(50, 40), prose(51, 40), f"seen {k // 2} times"] for k in range(10, 16)}
+    rows = [
+        (k, f"http://{'a' if k < 10 else 'b'}.example/{k}", "<article>" + "".join(f"<p>{b}</p>" for b in [*own, *([notice] if k < 10 else [])]) + "</article>")
+        for k, own in texts.items()
+    ]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {k: "\n".join(own) for k, own in texts.items()}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = corpus(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
