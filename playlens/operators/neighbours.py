@@ -29,7 +29,7 @@ DISTANCES_PER_STEP = 1 << 21
 Cutter = Callable[[np.ndarray], np.ndarray]
 
 
-def _median_cuts(sample: np.ndarray, depth: int) -> Cutter:
+def median_cuts(sample: np.ndarray, depth: int) -> Cutter:
     """A function from points to cell numbers: `depth` cuts, each through the widest dimension."""
     dims, cuts = np.zeros(1 << depth, dtype=np.int64), np.zeros(1 << depth)
     parts = {1: sample}
@@ -89,7 +89,7 @@ def nearest_places(places: DataFrame, k: int, cell_points: int = CELL_POINTS) ->
     depth = max(0, int(np.ceil(np.log2(count / cell_points))))
     if depth:
         sample = places.orderBy(F.xxhash64("place")).limit(SAMPLED_PLACES).toPandas()
-        cut = _median_cuts(_points(sample["point"]), depth)
+        cut = median_cuts(_points(sample["point"]), depth)
 
     def with_cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

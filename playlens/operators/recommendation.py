@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playlens.functions.hashing import unit_hash
 from playlens.operators.cleaning import plays_above, remove_mismatches
 from playlens.operators.ordering import dense_index, preceding_sums
+from playlens.operators.products import greatest_products
 from playlens.session import scratch_root
 
 
@@ -61,25 +62,16 @@ class Recommender:
         return users.unionByName(songs)
 
     def recommend(self, k: int = 10) -> DataFrame:
-        """Top-k songs of every trained user: user_id, rank, song_id, score.
-
-        Spark scores users against items block by block and keeps a bounded
-        top-k per user, so the user x item product is never materialised.
-        """
-        recs = self.model.recommendForAllUsers(k).select(
-            "user_index", F.posexplode("recommendations").alias("_pos", "_rec")
-        )
-        return (
-            recs.join(self.users, "user_index")
-            .join(self.songs, F.col("_rec.song_index") == F.col("song_index"))
-            .select(
-                "user_id",
-                (F.col("_pos") + 1).cast("int").alias("rank"),
-                "song_id",
-                F.col("_rec.rating").cast("double").alias("score"),
-            )
+        """Top-k songs of every trained user: user_id, rank, song_id, score."""
+        return self._listed(self.model.userFactors.withColumn("wanted", F.lit(k))).select(
+            "user_id", F.col("position").alias("rank"), "song_id", F.col("product").alias("score")
         )
 
+    def _listed(self, users: DataFrame) -> DataFrame:
+        """The first `wanted` songs of users, given their factors: user_id, position, song_id, product."""
+        found = greatest_products(users, self.model.itemFactors)
+        return found.join(self.users, F.col("id") == F.col("user_index")).join(self.songs, F.col("item") == F.col("song_index"))
+
     def recommend_new(self, rated: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
         """The first k songs of each given user that they have not rated: user_id, rank, song_id.
 

@@ -7,10 +7,11 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playlens.operators import companions
+from playlens.operators import companions, products
 from playlens.operators.neighbours import nearest_rows, standardised
 
 
@@ -65,3 +66,22 @@ def test_common_listeners_of_broad_users_in_blocks(spark, monkeypatch):
     counts = {pair: sum(set(pair) <= own for own in heard.values()) for pair in itertools.combinations(songs, 2)}
     assert found == {pair: count for pair, count in counts.items() if count >= 2}
     assert companions.common_listeners(rows.where(F.lit(False))).count() == 0
+
+
+def test_greatest_products_equal_scoring_all_pairs(spark, monkeypatch):
+    # Small cells with few visitors each, so that cells are cut, left out and copied.
+    for name, value in {"LONGEST_ITEMS": 40, "CELL_ITEMS": 30, "VISITORS": 20}.items():
+        monkeypatch.setattr(products, name, value)
+    rng = np.random.default_rng(3)
+    vectors, points = rng.integers(-9, 10, (90, 4)).astype(float), rng.integers(-99, 100, (700, 4)).astype(float)
+    wanted = [(1, 10, 60, 800)[k % 4] for k in range(90)]
+    found = products.greatest_products(
+        spark.createDataFrame([(k, v.tolist(), n) for k, (v, n) in enumerate(zip(vectors, wanted))], "id int, features array<float>, wanted int"),
+        spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "id int, features array<float>"),
+    ).toPandas().sort_values(["id", "position"])
+    scores = vectors @ points.T
+    for k, rows in found.groupby("id"):
+        assert rows["position"].tolist() == list(range(1, min(wanted[k], 700) + 1))
+        assert rows["product"].tolist() == sorted(scores[k], reverse=True)[: wanted[k]]
+        assert rows["item"].is_unique and (scores[k][rows["item"]] == rows["product"]).all()
+    assert found["id"].nunique() == 90
