@@ -10,7 +10,6 @@ saw cannot be scored; they are counted rather than silently dropped.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
@@ -76,20 +75,11 @@ class Recommender:
         """The first k songs of each given user that they have not rated: user_id, rank, song_id.
 
         `rated` has each pair of user_id and song_id once.  A user with r rated songs needs a
-        list of k + r songs at most.  Users are listed in classes by r, each up to twice as
-        broad as the one before, so a broad listener lengthens nobody else's list.
+        list of k + r songs at most.
         """
-        scratch_root(rated.sparkSession)
-        sizes = rated.join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(F.count("*").alias("rated"))
-        sizes = sizes.join(self.users, "user_id").withColumn("size_class", F.floor(F.log2("rated"))).checkpoint()
-        lists = []
-        for size_class, most in sizes.groupBy("size_class").agg(F.max("rated")).collect():
-            found = self.model.recommendForUserSubset(sizes.where(F.col("size_class") == size_class), k + most)
-            lists.append(found.select("user_index", F.posexplode("recommendations").alias("position", "song")))
-        if not lists:
-            return users.sparkSession.createDataFrame([], "user_id string, rank int, song_id string")
-        listed = reduce(DataFrame.union, lists).select("user_index", "position", F.col("song.song_index").alias("song_index"))
-        named = listed.join(self.users, "user_index").join(self.songs, "song_index").join(rated, ["user_id", "song_id"], "left_anti")
+        sizes = rated.join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg((F.count("*") + k).alias("wanted"))
+        sizes = sizes.join(self.users, "user_id").select(F.col("user_index").alias("id"), "wanted")
+        named = self._listed(self.model.userFactors.join(sizes, "id")).join(rated, ["user_id", "song_id"], "left_anti")
         order = Window.partitionBy("user_id").orderBy("position")
         return named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "song_id")
 
