@@ -14,6 +14,8 @@ or with a few words changed, do not make its article boilerplate.
 
 Articles of a host may quote the same passage, so a marked article is cut more carefully.
 It loses only whole blocks, such as a call to subscribe, that stand in most articles of the host.
+Hardly any stretch does, so stretches are first counted by the few bits of their place, which
+rules out nearly all of them, and only the others are moved and counted one by one.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ STRETCH = 8
 PAGES = 3
 # Words that a page does not share, as a part of all its words, that make it another text.
 OWN_SHARE = 0.1
+# Places that the stretches of a host's articles are dealt to before they are counted one by one; a bitmap holds 32768.
+PLACES = 4096
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+|[^>]*)>""", re.DOTALL
@@ -184,17 +188,30 @@ def block_stretches(block: str) -> np.ndarray:
     return runs_of_words(words, min(STRETCH, len(words)))
 
 
-def tiling_stretches(block: str) -> np.ndarray:
-    """The stretches that follow each other from the start of a block and cover it; none for a shorter block."""
-    stretches = block_stretches(block)
-    if len(block.split(" ")) < STRETCH:
-        return stretches[:0]
-    return stretches[[*range(0, len(stretches) - 1, STRETCH), len(stretches) - 1]]
+def tiling_stretches(blocks: list[str]) -> list[np.ndarray]:
+    """For each block, the stretches that follow each other from its start and cover it; none for a shorter block."""
+    data = text_bytes("\n".join(blocks))
+    words = word_hashes(data, *word_bounds(data), fold_case=False)
+    runs = runs_of_words(words, STRETCH).view(np.int64) if len(words) >= STRETCH else np.empty(0, dtype=np.int64)
+    tiles, start = [], 0
+    for block in blocks:
+        size = block.count(" ") + 1
+        last = start + size - STRETCH
+        tiles.append(runs[[*range(start, last, STRETCH), last]] if size >= STRETCH else runs[:0])
+        start += size
+    return tiles
+
+
+def article_stretches(blocks: list[str]) -> np.ndarray:
+    """The stretches that cover the blocks of an article."""
+    return np.concatenate(tiling_stretches(blocks)) if blocks else np.empty(0, dtype=np.int64)
 
 
 def unrepeated_blocks(blocks: list[str], repeated: set[int]) -> list[str]:
     """The blocks without those that repeated stretches cover from start to end."""
-    tiles = [tiling_stretches(block).view(np.int64).tolist() for block in blocks]
+    if not repeated:
+        return blocks
+    tiles = [own.tolist() for own in tiling_stretches(blocks)]
     return [block for block, own in zip(blocks, tiles) if not own or not repeated.issuperset(own)]
 
 
@@ -227,62 +244,133 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def parse(rows: list, page_ids: list, urls: list, htmls: list) -> tuple:
         found = [page_blocks(html) for html in htmls]
-        return rows, page_ids, urls, [blocks for blocks, _ in found], [marked for _, marked in found]
+        hosts = [re.sub(r"^[a-z]+://|[/?#:].*$", "", (url or "").lower(), flags=re.DOTALL) for url in urls]
+        return rows, page_ids, urls, hosts, [blocks for blocks, _ in found], [marked for _, marked in found]
 
     parsed = stored(
         map_batches(
             pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", "html"),
-            parse, "row long, page_id long, url string, blocks array<string>, marked boolean",
-        ),
+            parse, "row long, page_id long, url string, host string, blocks array<string>, marked boolean",
+        ).withColumns({"host": F.xxhash64("host"), "around": F.xxhash64("blocks")}),
         "page-blocks",
     )
-    articles = _without_repeats(parsed.where("marked").drop("marked"), articles=True)
-    others = _without_repeats(parsed.where("not marked").drop("marked"), articles=False)
+    articles = _without_common_blocks(parsed.where("marked"))
+    others = _without_repeats(parsed.where("not marked"))
     return articles.union(others).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
-def _without_repeats(pages: DataFrame, articles: bool) -> DataFrame:
-    """The text of pages without what their host repeats: whole blocks of marked articles, or any stretches."""
-    stretches_of, unique = (tiling_stretches, unrepeated_blocks) if articles else (block_stretches, unique_runs)
+def _distinctive(own: list[str], blocks: list[str]) -> str:
+    """What is left of a page; nothing if it is too little to tell the page from its copies."""
+    kept, words = (sum(len(block.split(" ")) for block in each) for each in (own, blocks))
+    return "\n".join(own) if kept >= OWN_SHARE * words else ""
+
+
+def _without_common_blocks(pages: DataFrame) -> DataFrame:
+    """The text of marked articles without the blocks that most articles of their host hold."""
+
+    def deal(hosts: list, blocks: list) -> tuple:
+        return hosts, [np.unique(article_stretches(own) % PLACES) for own in blocks]
+
+    # Copies count here too, so a place has at least as many pages as each of its stretches has texts.
+    places = stored(
+        map_batches(pages.select("host", "blocks"), deal, "host long, places array<long>")
+        .select("host", F.explode("places").alias("place")).groupBy("host", "place").agg(F.count("*").alias("pages"))
+        .where(F.col("pages") >= PAGES),
+        "stretch-places",
+    )
+    common = _common_stretches(pages.select("host", "around", "blocks"), places)
+
+    def rest(hosts: list, arounds: list, blocks: list, stretches: list) -> tuple:
+        left = []
+        for own, held in zip(blocks, map(set, stretches)):
+            holds = not held.isdisjoint(article_stretches(own).tolist())
+            left.append(_distinctive(unrepeated_blocks(own, held), own) if holds else None)
+        return hosts, arounds, blocks, left
+
+    # Where no stretch is common, the texts around them stay what they were.
+    by_rest = map_batches(
+        pages.join(common, "host").select("host", "around", "blocks", "repeated"), rest,
+        "host long, around long, blocks array<string>, own string",
+    ).select("host", F.when(F.col("own").isNull(), F.col("around")).otherwise(F.xxhash64("own")).alias("around"), "blocks")
+
+    def keep(page_ids: list, urls: list, blocks: list, stretches: list) -> tuple:
+        return page_ids, urls, [
+            "\n".join(unrepeated_blocks(own, set(held or ()))) for own, held in zip(blocks, stretches)
+        ]
 
-    def stretch(rows: list, urls: list, blocks: list, texts: list) -> tuple:
+    return map_batches(
+        pages.join(_common_stretches(by_rest, places), "host", "left").select("page_id", "url", "blocks", "repeated"),
+        keep, "page_id long, url string, text string",
+    )
+
+
+def _common_stretches(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """For each host, the stretches that stand in most of its different texts, and in PAGES at least.
+
+    `places` has the pages of each place of a host.  These and the results are small and
+    stored, so their size is known and joining them spares a shuffle of the texts.
+    """
+    texts = stored(
+        pages.select("host", "around").distinct().groupBy("host").agg(F.count("*").alias("texts")), "texts-of-hosts"
+    )
+    likely = stored(
+        places.join(texts, "host").where("2 * pages > texts").groupBy("host").agg(F.bitmap_construct_agg("place").alias("places")),
+        "likely-places",
+    )
+
+    def among(hosts: list, arounds: list, blocks: list, likely_places: list) -> tuple:
+        found = []
+        for own, bitmap in zip(blocks, likely_places):
+            held = np.unique(article_stretches(own))
+            place = held % PLACES
+            found.append(held[np.frombuffer(bitmap, dtype=np.uint8)[place >> 3] >> (place & 7) & 1 == 1])
+        return hosts, arounds, found
+
+    held = map_batches(
+        pages.join(likely, "host").select("host", "around", "blocks", "places"), among,
+        "host long, around long, stretches array<long>",
+    ).select("host", "around", F.explode("stretches").alias("stretch"))
+    return stored(
+        held.distinct().groupBy("host", "stretch").agg(F.count("*").alias("pages")).where(F.col("pages") >= PAGES)
+        .join(texts, "host").where("2 * pages > texts").groupBy("host").agg(F.collect_set("stretch").alias("repeated")),
+        "common-stretches",
+    )
+
+
+def _without_repeats(pages: DataFrame) -> DataFrame:
+    """The text of pages that mark no article, without stretches that their host repeats."""
+
+    def stretch(rows: list, hosts: list, blocks: list, texts: list) -> tuple:
         made = []
-        for row, url, own, text in zip(rows, urls, blocks, texts):
-            host = re.sub(r"^[a-z]+://|[/?#:].*$", "", (url or "").lower(), flags=re.DOTALL)
-            hashes = {each for block in own for each in stretches_of(block).view(np.int64).tolist()}
+        for row, host, own, text in zip(rows, hosts, blocks, texts):
+            hashes = {each for block in own for each in block_stretches(block).view(np.int64).tolist()}
             made += [(row, host, each, text) for each in hashes]
         return tuple(zip(*made)) or ((), (), (), ())
 
     suffixes = stored(
         map_batches(
-            pages.select("row", "url", "blocks", F.xxhash64("blocks")), stretch,
-            "row long, host string, stretch long, around long",
-        ).select("row", "stretch", "around", F.xxhash64("host").alias("host"), F.xxhash64("host", "stretch").alias("suffix")),
+            pages.select("row", "host", "blocks", "around"), stretch, "row long, host long, stretch long, around long"
+        ).select("row", "stretch", "around", F.xxhash64("host", "stretch").alias("suffix")),
         "page-stretches",
     )
 
     def rest(rows: list, blocks: list, stretches: list) -> tuple:
-        """What is left of each page; nothing if it is too little to tell the page from its copies."""
-        left = [unique(own, set(held)) for own, held in zip(blocks, stretches)]
-        sizes = [[sum(len(block.split(" ")) for block in each) for each in pair] for pair in zip(left, blocks)]
-        return rows, [
-            "\n".join(own) if kept >= OWN_SHARE * words else "" for own, (kept, words) in zip(left, sizes)
-        ]
+        return rows, [_distinctive(unique_runs(own, set(held)), own) for own, held in zip(blocks, stretches)]
 
     rests = stored(
         map_batches(
-            pages.join(_repeated(suffixes, articles), "row").select("row", "blocks", "repeated"), rest, "row long, own string"
-        ).select("row", F.xxhash64("own").alias("rest")),
+            pages.join(_repeated(suffixes), "row").select("row", "blocks", "repeated"), rest, "row long, own string"
+        ).select("row", F.xxhash64("own").alias("around")),
         "page-rests",
     )
-    # Pages without repeats still count among the texts of a host.
-    by_rest = suffixes.join(rests, "row", "left" if articles else "inner").withColumn("around", F.coalesce("rest", "around"))
     # Once stored, its size is known, and a small table spares a shuffle of the texts.
-    repeated = stored(_repeated(stored(by_rest.drop("rest"), "stretches-by-rest"), articles), "repeated-stretches")
+    repeated = stored(
+        _repeated(stored(suffixes.drop("around").join(rests, "row"), "stretches-by-rest")), "repeated-stretches"
+    )
 
     def keep(page_ids: list, urls: list, blocks: list, stretches: list) -> tuple:
         return page_ids, urls, [
-            "\n".join(unique(own, set(held or ()))) for own, held in zip(blocks, stretches)
+            "\n".join(unique_runs(own, set(held or ()))) for own, held in zip(blocks, stretches)
         ]
 
     return map_batches(
@@ -291,15 +379,13 @@ def _without_repeats(pages: DataFrame, articles: bool) -> DataFrame:
     )
 
 
-def _repeated(suffixes: DataFrame, articles: bool) -> DataFrame:
-    """For each row, its stretches that PAGES different texts of the host stand around; of articles, also most texts."""
-    shared = suffixes.select("host", "suffix", "around").distinct().groupBy("host", "suffix").agg(
-        F.count("*").alias("pages")
-    ).where(F.col("pages") >= PAGES)
-    if articles:
-        texts = suffixes.select("host", "around").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-        shared = shared.join(texts, "host").where("2 * pages > texts")
-    shared = stored(shared.select("suffix"), "shared-stretches")
+def _repeated(suffixes: DataFrame) -> DataFrame:
+    """For each row, its stretches that PAGES different texts of the host stand around."""
+    shared = stored(
+        suffixes.select("suffix", "around").distinct().groupBy("suffix").agg(F.count("*").alias("pages"))
+        .where(F.col("pages") >= PAGES).select("suffix"),
+        "shared-stretches",
+    )
     return hot_join(suffixes, shared, "suffix", spread_by="row").groupBy("row").agg(
         F.collect_set("stretch").alias("repeated")
     )

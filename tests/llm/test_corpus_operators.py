@@ -294,6 +294,22 @@ def test_marked_articles_lose_blocks_that_most_articles_of_the_host_hold(spark):
     assert {r["page_id"]: r["text"] for r in found} == {k: "\n".join(own) for k, own in texts.items()}
 
 
+def test_articles_that_share_no_blocks_leave_hardly_any_stretches_on_disk(spark, monkeypatch):
+    rows_of, stored = {}, page_text.stored
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        rows_of[purpose] = rows_of.get(purpose, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(page_text, "stored", counted)
+    rows = [(k, f"http://a.example/{k}", f"<article><p>{prose(k, 400)}</p></article>") for k in range(20)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {k: prose(k, 400) for k in range(20)}
+    # The articles have 1000 stretches.
+    assert rows_of.pop("page-blocks") == 20 and sum(rows_of.values()) < 100
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = corpus(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
